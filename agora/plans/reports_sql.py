@@ -257,14 +257,6 @@ SELECT user_id, question_id, CAST(COUNT(*) AS BIGINT) AS follow_rows, MIN(id) AS
 FROM question_follows GROUP BY user_id, question_id HAVING COUNT(*) >= 2
 """
 
-DEDUPE_LIKES = """
-SELECT MIN(id) AS id, user_id, question_id FROM question_likes GROUP BY user_id, question_id
-"""
-
-DEDUPE_FOLLOWS = """
-SELECT MIN(id) AS id, user_id, question_id FROM question_follows GROUP BY user_id, question_id
-"""
-
 FOLLOWED_AND_LIKED = """
 SELECT DISTINCT f.user_id, f.question_id FROM question_follows f
 WHERE EXISTS (SELECT 1 FROM question_likes l WHERE l.user_id = f.user_id AND l.question_id = f.question_id)
