@@ -13,13 +13,14 @@ distributed and stable.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.ordering import number_rows
-from agora.schema import SCHEMAS, USERS
+from agora.schema import REQUIRED_COLUMNS, SCHEMAS, USERS
 
 
 def largest_id(table: DataFrame) -> int:
@@ -69,6 +70,35 @@ def distinct_requests(batch: DataFrame, key: str) -> DataFrame:
     return batch.dropDuplicates([key])
 
 
+class RejectedBatch(ValueError):
+    """A write batch would leave a required column null; nothing is written."""
+
+
+def insert_with_lookup(
+    table: DataFrame,
+    rows: DataFrame,
+    lookups: Sequence[tuple[str, DataFrame, str, str]],
+    order_by: Sequence[Column | str],
+    table_name: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Append rows whose foreign keys are found by looking up a value in another table.
+
+    Each lookup is ``(rows_column, parent, parent_column, target_column)``:
+    ``target_column`` becomes the lowest ``parent.id`` whose ``parent_column``
+    equals ``rows_column`` (null when none). If a required column ends up
+    null the whole batch is rejected, as a NOT NULL constraint would.
+    """
+    resolved = rows
+    for rows_column, parent, parent_column, target in lookups:
+        resolved = lookup_first(resolved, rows_column, parent, parent_column, target)
+    required = REQUIRED_COLUMNS[table_name]
+    if required:
+        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+        if not resolved.filter(missing).isEmpty():
+            raise RejectedBatch(f"batch leaves a required column of {table_name} null: {list(required)}")
+    return bulk_insert(table, resolved, order_by, table_name)
+
+
 # User saves -----------------------------------------------------------------
 
 
