@@ -80,11 +80,35 @@ def average_karma(owners: DataFrame, questions: DataFrame, likes: DataFrame) ->
     )
 
 
+# A board of at most this many rows is collected to look its rows up by key.
+SMALL_BOARD = 1000
+
+
+def fetch_rows(board: DataFrame, key: str, table: DataFrame, table_key: str, n: int) -> DataFrame:
+    """Join a ranked board with the rows of ``table`` its ``key`` names.
+
+    A board of ``0 <= n <= SMALL_BOARD`` rows is brought to the driver (its
+    size is bounded by ``n``), so the table is read with a pushed
+    ``table_key IN (...)`` filter that lets Parquet skip row groups, and is
+    never shuffled; the aggregation behind the board runs once. Larger or
+    unbounded boards are joined as DataFrames.
+    """
+    if 0 <= n <= SMALL_BOARD:
+        rows = board.collect()
+        local = board.sparkSession.createDataFrame(rows, board.schema)
+        wanted = [r[key] for r in rows if r[key] is not None]
+        matched = table.filter(F.col(table_key).isin(wanted)) if wanted else table.limit(0)
+        return local.join(matched, local[key] == matched[table_key], "inner")
+    return board.join(table, board[key] == table[table_key], "inner")
+
+
 def _ranked_questions(questions: DataFrame, counts: DataFrame, count_name: str, n: int) -> DataFrame:
-    # Join before the limit: edges to a missing question must not take a place.
-    existing = counts.join(questions, counts["question_id"] == questions["id"], "inner")
-    ranked = top_n(existing, [F.col(count_name).desc(), F.col("id").asc()], n)
-    return ranked.select("rank", *questions.columns, count_name)
+    # Existence is checked before ranking, so edges to a missing question never
+    # take a place; the wide question rows are fetched for the winners only.
+    existing = counts.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
+    board = top_n(existing, [F.col(count_name).desc(), F.col("question_id").asc()], n)
+    ranked = fetch_rows(board, "question_id", questions, "id", n)
+    return ranked.select("rank", *[questions[c] for c in questions.columns], count_name)
 
 
 def most_liked(questions: DataFrame, likes: DataFrame, n: int = 10) -> DataFrame:
@@ -99,22 +123,23 @@ def most_followed(questions: DataFrame, follows: DataFrame, n: int = 10) -> Data
     )
 
 
-def with_author_names(board: DataFrame, users: DataFrame) -> DataFrame:
-    """Attach the author's names to a small ranked board (null if the author is missing)."""
+def with_author_names(board: DataFrame, users: DataFrame, n: int) -> DataFrame:
+    """Attach the author's names to a ranked board (null if the author is missing)."""
     names = users.select(
-        F.col("id").alias("author_id"),
+        F.col("id").alias("__author"),
         F.col("fname").alias("author_fname"),
         F.col("lname").alias("author_lname"),
     )
-    joined = board.join(names, "author_id", "left")
-    # Should users repeat an id, keep one name per rank (the board is small).
+    named = fetch_rows(board.select("rank", "author_id"), "author_id", names, "__author", n).drop("__author")
+    # Should users repeat an id, keep one name per rank.
     first = Window.partitionBy("rank").orderBy("author_fname", "author_lname")
-    return joined.withColumn("__n", F.row_number().over(first)).filter("__n = 1").drop("__n")
+    named = named.withColumn("__n", F.row_number().over(first)).filter("__n = 1").drop("__n", "author_id")
+    return board.join(named, "rank", "left")
 
 
 def most_liked_with_authors(users: DataFrame, questions: DataFrame, likes: DataFrame, n: int = 10) -> DataFrame:
     board = most_liked(questions, likes, n)
-    return with_author_names(board, users).select(
+    return with_author_names(board, users, n).select(
         "rank",
         F.col("id").alias("question_id"),
         "title",
@@ -129,7 +154,7 @@ def most_followed_with_authors(
     users: DataFrame, questions: DataFrame, follows: DataFrame, n: int = 10
 ) -> DataFrame:
     board = most_followed(questions, follows, n)
-    return with_author_names(board, users).select(
+    return with_author_names(board, users, n).select(
         "rank",
         F.col("id").alias("question_id"),
         "title",
@@ -140,15 +165,23 @@ def most_followed_with_authors(
     )
 
 
+def _user_board(users: DataFrame, scores: DataFrame, order, n: int) -> DataFrame:
+    existing = scores.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    board = top_n(existing, order, n)
+    people = users.select(F.col("id").alias("__user"), "fname", "lname")
+    return fetch_rows(board, "user_id", people, "__user", n).drop("__user")
+
+
 def karma_leaderboard(users: DataFrame, questions: DataFrame, likes: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` existing users with the highest average karma, ties to the lower id."""
-    totals = author_like_totals(questions, likes).withColumn(
-        "average_karma", F.col("likes_received").cast("double") / F.col("num_questions")
+    totals = author_like_totals(questions, likes).select(
+        F.col("author_id").alias("user_id"),
+        "num_questions",
+        "likes_received",
+        (F.col("likes_received").cast("double") / F.col("num_questions")).alias("average_karma"),
     )
-    people = users.select(F.col("id").alias("user_id"), "fname", "lname")
-    joined = totals.join(people, totals["author_id"] == people["user_id"], "inner")
-    ranked = top_n(joined, [F.col("average_karma").desc(), F.col("user_id").asc()], n)
-    return ranked.select(
+    board = _user_board(users, totals, [F.col("average_karma").desc(), F.col("user_id").asc()], n)
+    return board.select(
         "rank", "user_id", "fname", "lname", "num_questions", "likes_received", "average_karma"
     )
 
@@ -156,10 +189,8 @@ def karma_leaderboard(users: DataFrame, questions: DataFrame, likes: DataFrame,
 def top_repliers(users: DataFrame, replies: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` existing users who wrote the most replies, ties to the lower id."""
     counts = edge_counts(replies, "user_id", "num_replies")
-    people = users.select(F.col("id").alias("user_id"), "fname", "lname")
-    joined = counts.join(people, "user_id", "inner")
-    ranked = top_n(joined, [F.col("num_replies").desc(), F.col("user_id").asc()], n)
-    return ranked.select("rank", "user_id", "fname", "lname", "num_replies")
+    board = _user_board(users, counts, [F.col("num_replies").desc(), F.col("user_id").asc()], n)
+    return board.select("rank", "user_id", "fname", "lname", "num_replies")
 
 
 def user_activity_summary(

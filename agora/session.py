@@ -34,3 +34,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/agora-{purpose}-{uuid.uuid4().hex}"
+
+
+def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
+    """Session settings these jobs are planned for; the caller applies them.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed join
+    partitions (a question with a tenth of all likes) and turns a join into a
+    broadcast only once the runtime size of one side is known to be small.
+    Size ``shuffle_partitions`` so one partition holds a few hundred MB at the
+    largest input: at 100 TB that is on the order of tens of thousands.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.filterPushdown": "true",
+    }
