@@ -87,12 +87,13 @@ def approx_likes_per_question_quantiles(
         F.percentile_approx("num_likes", list(probabilities), QUANTILE_ACCURACY).alias("__q"),
         F.max("num_likes").alias("__max"),
     )
-    pairs = F.arrays_zip(
-        F.array(*[F.lit(float(p)) for p in probabilities] + [F.lit(1.0)]).alias("p"),
-        F.concat(F.col("__q"), F.array(F.col("__max"))).alias("value"),
-    )
-    return summary.select(F.explode(pairs).alias("__pair")).select(
-        F.col("__pair.p").cast("double").alias("p"), F.col("__pair.value").cast("bigint").alias("value")
+    levels = [
+        F.struct(F.lit(float(p)).alias("p"), F.col("__q")[i].alias("value"))
+        for i, p in enumerate(probabilities)
+    ]
+    levels.append(F.struct(F.lit(1.0).alias("p"), F.col("__max").alias("value")))
+    return summary.select(F.explode(F.array(*levels)).alias("__level")).select(
+        F.col("__level.p").cast("double").alias("p"), F.col("__level.value").cast("bigint").alias("value")
     )
 
 

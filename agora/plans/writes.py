@@ -16,6 +16,10 @@ from agora.sources.loader import load_forum_tables as load_tables
 from agora.sources.tables import read_batch, read_forum, table_path
 
 
+# Catalog database that holds the loaded forum tables.
+STORE_DATABASE = "forum_store"
+
+
 def _batch(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_batch(spark, table_path(folder, name), name)
 
@@ -24,7 +28,7 @@ def load_forum_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load the five raw tables into a clean store and report rows written and rejected."""
     dest = scratch_path(spark, "store")
     sources = {name: table_path(folder, name) for name in FORUM_TABLES}
-    return load_tables(spark, sources, dest)
+    return load_tables(spark, sources, dest, database=STORE_DATABASE)
 
 
 def apply_user_saves(spark: SparkSession, folder: str) -> DataFrame:

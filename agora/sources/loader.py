@@ -17,6 +17,9 @@ from agora.schema import FORUM_TABLES, REQUIRED_COLUMNS, SCHEMAS, conform
 from agora.sources.tables import drop_tables, register_table
 
 
+QUARANTINE_SCHEMA = "table_name string, id bigint, reason string"
+
+
 def classify_rows(raw: DataFrame, table_name: str) -> DataFrame:
     """Add ``reason``: null when the row is kept, else why it is rejected.
 
@@ -73,7 +76,7 @@ def load_forum_tables(
         written = spark.read.schema(SCHEMAS[name]).parquet(kept_path).select(
             F.lit(1).alias("__written"), F.lit(0).alias("__rejected")
         )
-        rejected = spark.read.parquet(quarantine_path).select(
+        rejected = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
             F.lit(0).alias("__written"), F.lit(1).alias("__rejected")
         )
         summaries.append(

@@ -92,9 +92,17 @@ def running_counts(
     return _run(builder, paths, until_done, f"counts-{key}-{abs(hash(paths.output))}")
 
 
+def _published(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All committed batch folders under ``root``, or no rows if no batch has run yet."""
+    found = _committed_batches(spark, root)
+    if found is None:
+        return spark.createDataFrame([], f"{schema}, batch_id int")
+    return found
+
+
 def current_counts(spark: SparkSession, output: str, key: str, count_name: str) -> DataFrame:
     """The latest published count per key: counts only grow, so the latest is the largest."""
-    changes = spark.read.parquet(f"{output}/changes")
+    changes = _published(spark, f"{output}/changes", f"{key} bigint, {count_name} bigint")
     return changes.groupBy(key).agg(F.max(count_name).cast("bigint").alias(count_name))
 
 
@@ -147,7 +155,7 @@ def streaming_most_liked(
 
 def current_board(spark: SparkSession, output: str) -> DataFrame:
     """The board written by the latest committed batch."""
-    boards = spark.read.parquet(f"{output}/board")
+    boards = _published(spark, f"{output}/board", "rank int, id bigint, num_likes bigint")
     last = boards.agg(F.max("batch_id")).first()[0]
     return boards.filter(F.col("batch_id") == last).select(
         F.col("rank").cast("int"), "id", F.col("num_likes").cast("bigint")
@@ -191,8 +199,9 @@ def streaming_like_quarantine(
 
 
 def current_like_routes(spark: SparkSession, output: str) -> DataFrame:
+    schema = "id bigint, user_id bigint, question_id bigint, status string"
     parts = [
-        spark.read.parquet(f"{output}/{folder}").select("id", "user_id", "question_id", "status")
+        _published(spark, f"{output}/{folder}", schema).select("id", "user_id", "question_id", "status")
         for folder in ("accepted", "quarantine")
     ]
     return parts[0].unionByName(parts[1])
@@ -240,8 +249,9 @@ def streaming_user_saves(spark: SparkSession, saves: DataFrame, paths: StreamPat
 
 def current_users(spark: SparkSession, users: DataFrame, output: str) -> DataFrame:
     """The users table after every request folded in so far."""
+    win_type = "struct<requested_at: timestamp, request_id: bigint, fname: string, lname: string>"
     winners = (
-        spark.read.parquet(f"{output}/winners")
+        _published(spark, f"{output}/winners", f"user_id bigint, win {win_type}")
         .groupBy("user_id")
         .agg(F.max("win").alias("win"))
         .select(
@@ -259,7 +269,11 @@ def current_users(spark: SparkSession, users: DataFrame, output: str) -> DataFra
         F.when(matched, F.col("__lname")).otherwise(F.col("lname")).alias("lname"),
     )
     base = users.agg(F.max("id")).first()[0] or 0
-    inserts = spark.read.parquet(f"{output}/inserts").drop("batch_id").dropDuplicates(["request_id"])
+    inserts = (
+        _published(spark, f"{output}/inserts", "request_id bigint, fname string, lname string")
+        .drop("batch_id")
+        .dropDuplicates(["request_id"])
+    )
     numbered = number_rows(inserts, ["request_id"], "id", start=int(base) + 1)
     return updated.unionByName(numbered.select("id", "fname", "lname"))
 
@@ -326,6 +340,9 @@ def streaming_question_submissions(
 
 
 def current_submission_outcomes(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/outcomes").select(
+    schema = (
+        "submission_id bigint, accepted boolean, question_id bigint, author_id bigint, title string, body string"
+    )
+    return _published(spark, f"{output}/outcomes", schema).select(
         "submission_id", "accepted", "question_id", "author_id", "title", "body"
     )
