@@ -59,6 +59,25 @@ def _committed_batches(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
+def _previous_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """What batch ``batch_id - 1`` wrote under ``root``, found without listing older batches.
+
+    Batch ids of one query are consecutive; if the previous folder is absent
+    (that batch wrote nothing) the latest earlier folder is used.
+    """
+    if batch_id <= 0:
+        return None
+    found = _committed_batches(spark, _batch_folder(root, batch_id - 1))
+    if found is not None:
+        return found
+    every = _committed_batches(spark, root)
+    if every is None:
+        return None
+    earlier = every.filter(F.col("batch_id") < batch_id)
+    last = earlier.agg(F.max("batch_id")).first()[0]
+    return None if last is None else earlier.filter(F.col("batch_id") == last).drop("batch_id")
+
+
 def _run(query_builder, paths: StreamPaths, until_done: bool, name: str) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", paths.checkpoint).queryName(name)
     if until_done:
@@ -135,17 +154,12 @@ def streaming_most_liked(
     boards = f"{paths.output}/board"
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
-        previous = _committed_batches(spark, boards)
+        previous = _previous_batch(spark, boards, batch_id)
         candidates = changed.join(existing, "question_id", "left_semi").select(
             F.col("question_id").alias("id"), "num_likes"
         )
         if previous is not None:
-            earlier = previous.filter(F.col("batch_id") < batch_id)
-            last = earlier.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                candidates = candidates.unionByName(
-                    earlier.filter(F.col("batch_id") == last).select("id", "num_likes")
-                )
+            candidates = candidates.unionByName(previous.select("id", "num_likes"))
         best = candidates.groupBy("id").agg(F.max("num_likes").alias("num_likes"))
         board = top_n(best, [F.col("num_likes").desc(), F.col("id")], n)
         board.select("rank", "id", "num_likes").write.mode("overwrite").parquet(_batch_folder(boards, batch_id))
@@ -210,41 +224,50 @@ def current_like_routes(spark: SparkSession, output: str) -> DataFrame:
 # User saves -----------------------------------------------------------------
 
 
-def streaming_user_saves(spark: SparkSession, saves: DataFrame, paths: StreamPaths, until_done: bool = True) -> StreamingQuery:
-    """Fold arriving save requests into a per-user winner table and an insert log.
+def streaming_user_saves(
+    spark: SparkSession, saves: DataFrame, paths: StreamPaths, until_done: bool = True
+) -> list[StreamingQuery]:
+    """Fold arriving save requests into per-user winners and an insert log.
 
-    Updates: the winner per user id is the request with the latest
-    ``requested_at`` (ties to the larger request id) — a max, so retried
-    copies and late arrivals fold in correctly in any order. Each batch
-    merges only the users it touches with the previous winners. Inserts are
-    logged as they arrive and numbered by request id when read.
+    Two queries share the source. Updates: the state store keeps, per user
+    id, the request with the latest ``requested_at`` (ties to the larger
+    request id) — a max, so retried copies and late arrivals fold in
+    correctly in any order, and each batch publishes only the winners it
+    changed. Inserts: the state store drops retried request ids and each
+    batch logs its new requests; they are numbered by request id when read.
     """
-    winners_root = f"{paths.output}/winners"
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("user_id").isNull()).select(
-            "request_id", "fname", "lname"
-        ).dropDuplicates(["request_id"]).write.mode("overwrite").parquet(
-            _batch_folder(f"{paths.output}/inserts", batch_id)
-        )
-        updates = batch.filter(F.col("user_id").isNotNull()).select(
-            "user_id", F.struct("requested_at", "request_id", "fname", "lname").alias("win")
-        )
-        previous = _committed_batches(spark, winners_root)
-        if previous is not None:
-            earlier = previous.filter(F.col("batch_id") < batch_id)
-            touched = updates.select("user_id").distinct()
-            # Only the users this batch touches need their old winner.
-            latest = (
-                earlier.join(touched, "user_id", "left_semi")
-                .groupBy("user_id")
-                .agg(F.max("win").alias("win"))
-            )
-            updates = updates.unionByName(latest)
-        merged = updates.groupBy("user_id").agg(F.max("win").alias("win"))
-        merged.write.mode("overwrite").parquet(_batch_folder(winners_root, batch_id))
+    winners = (
+        saves.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max(F.struct("requested_at", "request_id", "fname", "lname")).alias("win"))
+    )
+    inserts = (
+        saves.filter(F.col("user_id").isNull())
+        .select("request_id", "fname", "lname")
+        .dropDuplicates(["request_id"])
+    )
 
-    return _run(saves.writeStream.foreachBatch(fold), paths, until_done, f"user-saves-{abs(hash(paths.output))}")
+    def publish_winners(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(f"{paths.output}/winners", batch_id))
+
+    def log_inserts(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(f"{paths.output}/inserts", batch_id))
+
+    tag = abs(hash(paths.output))
+    return [
+        _run(
+            winners.writeStream.outputMode("update").foreachBatch(publish_winners),
+            StreamPaths(paths.output, f"{paths.checkpoint}/winners"),
+            until_done,
+            f"user-save-winners-{tag}",
+        ),
+        _run(
+            inserts.writeStream.foreachBatch(log_inserts),
+            StreamPaths(paths.output, f"{paths.checkpoint}/inserts"),
+            until_done,
+            f"user-save-inserts-{tag}",
+        ),
+    ]
 
 
 def current_users(spark: SparkSession, users: DataFrame, output: str) -> DataFrame:
@@ -291,24 +314,21 @@ def streaming_question_submissions(
 ) -> StreamingQuery:
     """Resolve authors of arriving submissions and append accepted questions with new ids.
 
-    Each batch drops submissions already seen (retries), looks authors up in
-    the fixed users table, and numbers its accepted rows after the largest id
-    assigned so far, in submission id order. Accepted rows go to
+    Retried submissions are dropped by the state store; each batch looks
+    authors up in the fixed users table and numbers its accepted rows after
+    the largest id assigned so far (kept as a one-row high-water mark per
+    batch), in submission id order. Accepted rows go to
     ``questions``, rejected ones to ``quarantine``.
     """
     base = questions.agg(F.max("id")).first()[0] or 0
     outcomes_root = f"{paths.output}/outcomes"
+    marks = f"{paths.output}/high_water"
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["submission_id"])
-        previous = _committed_batches(spark, outcomes_root)
+    def ingest(fresh: DataFrame, batch_id: int) -> None:
+        previous = _previous_batch(spark, marks, batch_id)
         start = int(base)
         if previous is not None:
-            earlier = previous.filter(F.col("batch_id") < batch_id)
-            fresh = fresh.join(earlier.select("submission_id"), "submission_id", "left_anti")
-            assigned = earlier.agg(F.max("question_id")).first()[0]
-            if assigned is not None:
-                start = max(start, int(assigned))
+            start = max(start, int(previous.first()["largest_id"]))
         resolved = lookup_first(fresh, "author_fname", users, "fname", "author_id")
         accepted = number_rows(resolved.filter(F.col("author_id").isNotNull()), ["submission_id"], "question_id", start=start + 1)
         rejected = resolved.filter(F.col("author_id").isNull()).withColumn(
@@ -327,6 +347,10 @@ def streaming_question_submissions(
         )
         outcome.write.mode("overwrite").parquet(_batch_folder(outcomes_root, batch_id))
         written = spark.read.parquet(_batch_folder(outcomes_root, batch_id))
+        largest = written.agg(F.max("question_id")).first()[0]
+        spark.createDataFrame([(max(start, int(largest or 0)),)], "largest_id bigint").write.mode(
+            "overwrite"
+        ).parquet(_batch_folder(marks, batch_id))
         written.filter("accepted").select(
             F.col("question_id").alias("id"), "title", "body", "author_id"
         ).write.mode("overwrite").parquet(_batch_folder(f"{paths.output}/questions", batch_id))
@@ -334,8 +358,11 @@ def streaming_question_submissions(
             "submission_id", "title", "body", F.lit("author_not_found").alias("reason")
         ).write.mode("overwrite").parquet(_batch_folder(f"{paths.output}/quarantine", batch_id))
 
+    # The state store remembers every submission id, so a retry arriving in a
+    # later batch is dropped before it reaches the batch function.
+    fresh = submissions.dropDuplicates(["submission_id"])
     return _run(
-        submissions.writeStream.foreachBatch(ingest), paths, until_done, f"question-submissions-{abs(hash(paths.output))}"
+        fresh.writeStream.foreachBatch(ingest), paths, until_done, f"question-submissions-{abs(hash(paths.output))}"
     )
 
 
