@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agora.operators import checks, filters, metrics, relations
 from agora.schema import USER_SAVES
-from agora.sources.tables import read_batch, read_forum, table_path
+from agora.sources.tables import read_batch, read_forum, scan_all as scan_table, table_path
 
 SAMPLE_FNAME = "Kavrin"
 SAMPLE_LNAME = "Tolmaray"
@@ -27,6 +27,11 @@ def _saves(spark: SparkSession, folder: str) -> DataFrame:
 # Lookups and filters --------------------------------------------------------
 
 
+def scan_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every question, all columns in schema order."""
+    return scan_table(read_forum(spark, folder), "questions")
+
+
 def find_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return filters.find_by_id(read_forum(spark, folder).questions, 1)
 

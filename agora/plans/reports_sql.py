@@ -6,6 +6,8 @@ before joining) checks that rewrite. They run on any SQL engine that has the
 forum tables as views under their own names, such as DuckDB.
 """
 
+SCAN_ALL = "SELECT id, title, body, author_id FROM questions"
+
 FIND_BY_ID = "SELECT id, title, body, author_id FROM questions WHERE id = 1"
 
 WHERE_EQUALS = "SELECT id, fname, lname FROM users WHERE fname = 'Kavrin' AND lname = 'Tolmaray'"
