@@ -13,6 +13,8 @@ lost executor's work be recovered from shared storage rather than recomputed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def reply_depths(replies: DataFrame) -> DataFrame:
 
 def _resolve_roots(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = reply_links(replies)
-    state = _settle(
+    first = _settle(
         links.select(
             "id",
             F.when(F.col("parent_exists"), F.col("parent")).alias("ptr"),
@@ -64,10 +66,12 @@ def _resolve_roots(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.when(~F.col("parent_exists"), F.col("parent").isNotNull()).alias("missing"),
         )
     )
-    while True:
-        active = state.filter(F.col("root").isNull())
-        if active.isEmpty():
-            break
+    # Finished replies are kept in checkpointed pieces and never rewritten;
+    # each round rewrites only the replies still walking.
+    finished_pieces = [first.filter(F.col("root").isNotNull())]
+    active = first.filter(F.col("root").isNull())
+    while not active.isEmpty():
+        state = reduce(lambda a, b: a.unionByName(b), finished_pieces + [active])
         target = state.select(
             F.col("id").alias("ptr"),
             F.col("ptr").alias("t_ptr"),
@@ -76,27 +80,26 @@ def _resolve_roots(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.col("depth").alias("t_depth"),
             F.col("missing").alias("t_missing"),
         )
-        stepped = active.join(target, "ptr", "inner")
         finished = F.col("t_root").isNotNull()
-        moved = stepped.select(
-            "id",
-            F.when(finished, F.lit(None)).otherwise(F.col("t_ptr")).alias("ptr"),
-            F.when(finished, F.lit(None)).otherwise(F.col("dist") + F.col("t_dist")).alias("dist"),
-            F.when(finished, F.col("t_root")).alias("root"),
-            F.when(finished, F.col("dist") + F.col("t_depth")).alias("depth"),
-            F.when(finished, F.col("t_missing")).alias("missing"),
-            finished.alias("__new"),
+        moved = _settle(
+            active.join(target, "ptr", "inner").select(
+                "id",
+                F.when(finished, F.lit(None)).otherwise(F.col("t_ptr")).alias("ptr"),
+                F.when(finished, F.lit(None)).otherwise(F.col("dist") + F.col("t_dist")).alias("dist"),
+                F.when(finished, F.col("t_root")).alias("root"),
+                F.when(finished, F.col("dist") + F.col("t_depth")).alias("depth"),
+                F.when(finished, F.col("t_missing")).alias("missing"),
+            )
         )
-        done = state.filter(F.col("root").isNotNull()).withColumn("__new", F.lit(False))
-        state = _settle(done.unionByName(moved))
+        newly = moved.filter(F.col("root").isNotNull())
+        active = moved.filter(F.col("root").isNull())
         # A round that finishes nobody proves that the rest never finish: any
         # finite chain holds a reply at every depth up to its own.
-        if state.filter("__new").isEmpty():
-            state = state.drop("__new")
+        if newly.isEmpty():
             break
-        state = state.drop("__new")
-    looping = state.filter(F.col("root").isNull()).select("id")
-    return state, looping
+        finished_pieces.append(newly)
+    state = reduce(lambda a, b: a.unionByName(b), finished_pieces + [active])
+    return state, active.select("id")
 
 
 def reply_cycles(replies: DataFrame) -> DataFrame:
@@ -146,15 +149,20 @@ def reply_ancestor_pairs(replies: DataFrame) -> DataFrame:
     """
     links = reply_links(replies).filter("parent_exists")
     jump = _settle(links.select("id", F.col("parent").alias("ptr")))
-    pairs = _settle(
-        links.filter(F.col("id") != F.col("parent")).select(
-            F.col("id").alias("reply_id"),
-            F.col("parent").alias("ancestor_id"),
-            F.lit(1).cast("bigint").alias("hops"),
+    # Each round's new pairs are checkpointed once and kept as their own
+    # piece, so no round rewrites the pairs found before it.
+    pieces = [
+        _settle(
+            links.filter(F.col("id") != F.col("parent")).select(
+                F.col("id").alias("reply_id"),
+                F.col("parent").alias("ancestor_id"),
+                F.lit(1).cast("bigint").alias("hops"),
+            )
         )
-    )
+    ]
     span = 1
     while True:
+        pairs = reduce(lambda a, b: a.unionByName(b), pieces)
         later = jump.join(
             pairs.select(
                 F.col("reply_id").alias("ptr"), "ancestor_id", F.col("hops").alias("__h")
@@ -167,11 +175,10 @@ def reply_ancestor_pairs(replies: DataFrame) -> DataFrame:
             (F.col("__h") + F.lit(span)).alias("hops"),
         ).filter(F.col("reply_id") != F.col("ancestor_id"))
         fresh = later.join(pairs, ["reply_id", "ancestor_id"], "left_anti")
-        fresh = fresh.groupBy("reply_id", "ancestor_id").agg(F.min("hops").alias("hops"))
-        fresh = _settle(fresh)
+        fresh = _settle(fresh.groupBy("reply_id", "ancestor_id").agg(F.min("hops").alias("hops")))
         if fresh.isEmpty():
             break
-        pairs = _settle(pairs.unionByName(fresh))
+        pieces.append(fresh)
         target = jump.select(F.col("id").alias("ptr"), F.col("ptr").alias("t_ptr"))
         growing = fresh.select(F.col("reply_id").alias("id")).distinct()
         jump = _settle(
@@ -180,6 +187,7 @@ def reply_ancestor_pairs(replies: DataFrame) -> DataFrame:
             )
         )
         span *= 2
+    pairs = reduce(lambda a, b: a.unionByName(b), pieces)
     return pairs.select("reply_id", "ancestor_id", F.col("hops").cast("int").alias("hops"))
 
 
