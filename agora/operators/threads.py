@@ -1,4 +1,4 @@
-"""Reply threads as a graph: depths, loops, ancestors, sub-thread sizes, user components.
+"""Reply threads as a graph: depths, loops, ancestors, sub-thread sizes, reading order, user components.
 
 Each reply has at most one parent, so parent links form a functional graph:
 trees, plus the odd loop (a self-parent, two replies naming each other). The
@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.ordering import number_rows
+
 
 def _settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -215,6 +217,99 @@ def reply_descendant_counts(replies: DataFrame) -> DataFrame:
     )
 
 
+def reply_thread_order(replies: DataFrame) -> DataFrame:
+    """``(reply_id, root_id, depth, position)``: where each reply falls when its thread is read.
+
+    A thread is read depth-first from its root, which has position 0: every
+    reply is followed by its whole sub-thread before its next sibling, and
+    siblings come in ascending id order. Replies on or below a loop belong to
+    no thread and are not listed.
+
+    The reading of a thread is laid out as a linked list of steps, one
+    entering and one leaving each non-root reply, and every step learns how
+    many replies are still to be entered from it to the end of the list by
+    pointer doubling (list ranking). That takes about log2 of the thread's
+    size in rounds whatever its depth, and siblings are linked through one
+    distributed sort, so a reply with a huge number of children is never
+    handled by a single task.
+    """
+    depths = reply_depths(replies).filter(F.col("depth").isNotNull())
+    parents = reply_links(replies).select(F.col("id").alias("reply_id"), "parent")
+    children = depths.filter(F.col("depth") > 0).join(parents, "reply_id", "inner").select(
+        F.col("reply_id").alias("id"), "parent", "depth"
+    )
+    numbered = number_rows(children, ["parent", "id"], "__seq")
+    following = numbered.select(
+        F.col("parent"), F.col("__seq").alias("__prev_seq"), F.col("id").alias("next_sibling")
+    )
+    siblings = numbered.withColumn("__prev_seq", F.col("__seq")).withColumn(
+        "__seq_after", F.col("__seq") + 1
+    ).join(
+        following.withColumnRenamed("__prev_seq", "__seq_after"), ["parent", "__seq_after"], "left"
+    )
+    firsts = children.groupBy(F.col("parent").alias("id")).agg(F.min("id").alias("first_child"))
+    linked = siblings.join(firsts, "id", "left")
+    # Entering a reply leads into its first child, or straight to leaving it.
+    enter = linked.select(
+        F.col("id").alias("node"),
+        F.lit(False).alias("leave"),
+        F.coalesce("first_child", "id").alias("ptr_node"),
+        F.col("first_child").isNull().alias("ptr_leave"),
+        F.lit(1).cast("bigint").alias("w"),
+    )
+    # Leaving a reply leads into its next sibling, else to leaving its parent;
+    # leaving a child of the root ends the list.
+    has_next = F.col("next_sibling").isNotNull()
+    leave = linked.select(
+        F.col("id").alias("node"),
+        F.lit(True).alias("leave"),
+        F.when(has_next, F.col("next_sibling"))
+        .when(F.col("depth") > 1, F.col("parent"))
+        .alias("ptr_node"),
+        F.when(has_next, F.lit(False)).when(F.col("depth") > 1, F.lit(True)).alias("ptr_leave"),
+        F.lit(0).cast("bigint").alias("w"),
+    )
+    first = _settle(enter.unionByName(leave))
+    finished_pieces = [first.filter(F.col("ptr_node").isNull())]
+    active = first.filter(F.col("ptr_node").isNotNull())
+    while not active.isEmpty():
+        steps = reduce(lambda a, b: a.unionByName(b), finished_pieces + [active])
+        target = steps.select(
+            F.col("node").alias("ptr_node"),
+            F.col("leave").alias("ptr_leave"),
+            F.col("ptr_node").alias("t_node"),
+            F.col("ptr_leave").alias("t_leave"),
+            F.col("w").alias("t_w"),
+        )
+        moved = _settle(
+            active.join(target, ["ptr_node", "ptr_leave"], "inner").select(
+                "node",
+                "leave",
+                F.col("t_node").alias("ptr_node"),
+                F.col("t_leave").alias("ptr_leave"),
+                (F.col("w") + F.col("t_w")).alias("w"),
+            )
+        )
+        finished_pieces.append(moved.filter(F.col("ptr_node").isNull()))
+        active = moved.filter(F.col("ptr_node").isNotNull())
+    steps = reduce(lambda a, b: a.unionByName(b), finished_pieces)
+    to_enter = steps.filter(~F.col("leave")).select(F.col("node").alias("reply_id"), F.col("w").alias("__left"))
+    sizes = depths.groupBy("root_id").agg(F.count(F.lit(1)).alias("__size"))
+    return (
+        depths.join(sizes, "root_id", "inner")
+        .join(to_enter, "reply_id", "left")
+        .select(
+            "reply_id",
+            "root_id",
+            "depth",
+            F.when(F.col("depth") == 0, F.lit(0))
+            .otherwise(F.col("__size") - F.col("__left"))
+            .cast("bigint")
+            .alias("position"),
+        )
+    )
+
+
 def thread_shape_per_question(replies: DataFrame) -> DataFrame:
     """Per question id found in replies: size, top-level replies, deepest nesting, broken links.
 

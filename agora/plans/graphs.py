@@ -29,6 +29,10 @@ def reply_descendant_counts(spark: SparkSession, folder: str) -> DataFrame:
     return threads.reply_descendant_counts(read_forum(spark, folder).replies)
 
 
+def reply_thread_order(spark: SparkSession, folder: str) -> DataFrame:
+    return threads.reply_thread_order(read_forum(spark, folder).replies)
+
+
 def thread_shape_per_question(spark: SparkSession, folder: str) -> DataFrame:
     return threads.thread_shape_per_question(read_forum(spark, folder).replies)
 

@@ -190,3 +190,48 @@ def test_user_components_match_search(spark, data_root, source):
     rows = [tuple(r) for r in replies.collect()]
     got = {r.user_id: (r.component_id, r.component_size) for r in threads.user_reply_components(replies).collect()}
     assert got == brute_components(rows)
+
+
+def brute_thread_order(rows):
+    """Depth-first reading order of every finite thread, siblings by ascending id."""
+    parent = _links(rows)
+    depths = brute_depths(rows)
+    children = {}
+    for rid, (depth, _root, _missing) in depths.items():
+        if depth is not None and depth > 0:
+            children.setdefault(parent[rid], []).append(rid)
+    out = {}
+    for rid, (depth, root, _missing) in depths.items():
+        if depth != 0:
+            continue
+        position, stack = 0, [rid]
+        while stack:
+            node = stack.pop()
+            out[node] = (root, depths[node][0], position)
+            position += 1
+            stack.extend(sorted(children.get(node, []), reverse=True))
+    return out
+
+
+@pytest.mark.parametrize("source", ["edge", "sf0.01", "odd"])
+def test_thread_order_matches_walk(spark, data_root, source):
+    replies = _replies(spark, data_root, source)
+    rows = [tuple(r) for r in replies.collect()]
+    got = {r.reply_id: (r.root_id, r.depth, r.position) for r in threads.reply_thread_order(replies).collect()}
+    assert got == brute_thread_order(rows)
+
+
+def test_edge_thread_order(spark):
+    # Made-up thread for the test: root 1 with children 3 and 2; 2 has
+    # children 5 and 4; 6 hangs under 3.
+    rows = [
+        (1, 1, None, 1, "root"),
+        (3, 1, 1, 1, "x"),
+        (2, 1, 1, 1, "x"),
+        (5, 1, 2, 1, "x"),
+        (4, 1, 2, 1, "x"),
+        (6, 1, 3, 1, "x"),
+    ]
+    replies = spark.createDataFrame(rows, SCHEMAS["replies"])
+    got = {r.reply_id: r.position for r in threads.reply_thread_order(replies).collect()}
+    assert got == {1: 0, 2: 1, 4: 2, 5: 3, 3: 4, 6: 5}
