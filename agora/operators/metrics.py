@@ -193,6 +193,67 @@ def top_repliers(users: DataFrame, replies: DataFrame, n: int = 10) -> DataFrame
     return board.select("rank", "user_id", "fname", "lname", "num_replies")
 
 
+def top_reply_pairs(replies: DataFrame, n: int = 100) -> DataFrame:
+    """``(rank, user_id, parent_user_id, num_replies)``: who answers whom most often.
+
+    Counts the replies user_id wrote directly under a reply by
+    parent_user_id, for replies whose parent exists (a user answering their
+    own reply counts too); the ``n`` largest counts, ties to the lower ids.
+    Children are first counted per (parent reply, author), so a reply with a
+    huge number of answers reaches the join as one row per author and task.
+    """
+    answers = (
+        replies.filter(F.col("parent_reply_id").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("parent_reply_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    parents = replies.filter(F.col("user_id").isNotNull()).select(
+        F.col("id").alias("parent_reply_id"), F.col("user_id").alias("parent_user_id")
+    )
+    pairs = answers.join(parents, "parent_reply_id", "inner").groupBy("user_id", "parent_user_id").agg(
+        F.sum("__n").alias("num_replies")
+    )
+    order = [F.col("num_replies").desc(), F.col("user_id").asc(), F.col("parent_user_id").asc()]
+    return top_n(pairs, order, n).select(
+        "rank", "user_id", "parent_user_id", F.col("num_replies").cast("bigint").alias("num_replies")
+    )
+
+
+def user_reply_reach(users: DataFrame, replies: DataFrame) -> DataFrame:
+    """``(user_id, answered_users, answered_by_users)`` for every users row.
+
+    How many other users a user has answered directly (replied under one of
+    their replies) and how many other users have answered them; answering
+    oneself is not counted, and users with no such exchange get zeros. The
+    distinct (answerer, answered) pairs are built once and counted from both
+    ends.
+    """
+    answers = replies.filter(F.col("parent_reply_id").isNotNull() & F.col("user_id").isNotNull()).select(
+        "parent_reply_id", F.col("user_id").alias("answerer")
+    ).distinct()
+    parents = replies.filter(F.col("user_id").isNotNull()).select(
+        F.col("id").alias("parent_reply_id"), F.col("user_id").alias("answered")
+    )
+    pairs = (
+        answers.join(parents, "parent_reply_id", "inner")
+        .select("answerer", "answered")
+        .filter(F.col("answerer") != F.col("answered"))
+        .distinct()
+    )
+    out = pairs.groupBy(F.col("answerer").alias("user_id")).agg(F.count(F.lit(1)).alias("answered_users"))
+    back = pairs.groupBy(F.col("answered").alias("user_id")).agg(F.count(F.lit(1)).alias("answered_by_users"))
+    return (
+        users.select(F.col("id").alias("user_id"))
+        .join(out, "user_id", "left")
+        .join(back, "user_id", "left")
+        .select(
+            "user_id",
+            F.coalesce("answered_users", F.lit(0)).cast("bigint").alias("answered_users"),
+            F.coalesce("answered_by_users", F.lit(0)).cast("bigint").alias("answered_by_users"),
+        )
+    )
+
+
 def user_activity_summary(
     users: DataFrame,
     questions: DataFrame,

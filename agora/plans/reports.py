@@ -205,6 +205,15 @@ def top_repliers(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.top_repliers(f.users, f.replies, TOP)
 
 
+def top_reply_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.top_reply_pairs(read_forum(spark, folder).replies, 100)
+
+
+def user_reply_reach(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_forum(spark, folder)
+    return metrics.user_reply_reach(f.users, f.replies)
+
+
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     f = read_forum(spark, folder)
     return metrics.user_activity_summary(f.users, f.questions, f.replies, f.follows, f.likes)

@@ -347,3 +347,27 @@ SELECT table_name, column_name, id, 'null_value' FROM ({CHECK_NOT_NULL}) v
 UNION ALL
 SELECT table_name, column_name, id, 'missing_reference' FROM ({CHECK_FOREIGN_KEYS}) f
 """
+
+TOP_REPLY_PAIRS = """
+WITH pairs AS (
+  SELECT c.user_id, p.user_id AS parent_user_id, COUNT(*) AS num_replies
+  FROM replies c JOIN replies p ON p.id = c.parent_reply_id
+  WHERE c.user_id IS NOT NULL AND p.user_id IS NOT NULL
+  GROUP BY c.user_id, p.user_id
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY num_replies DESC, user_id, parent_user_id) AS INTEGER) AS rank,
+       user_id, parent_user_id, num_replies
+FROM pairs ORDER BY num_replies DESC, user_id, parent_user_id LIMIT 100
+"""
+
+USER_REPLY_REACH = """
+WITH pairs AS (
+  SELECT DISTINCT c.user_id AS answerer, p.user_id AS answered
+  FROM replies c JOIN replies p ON p.id = c.parent_reply_id
+  WHERE c.user_id IS NOT NULL AND p.user_id IS NOT NULL AND c.user_id <> p.user_id
+)
+SELECT u.id AS user_id,
+       (SELECT COUNT(*) FROM pairs x WHERE x.answerer = u.id) AS answered_users,
+       (SELECT COUNT(*) FROM pairs x WHERE x.answered = u.id) AS answered_by_users
+FROM users u
+"""
