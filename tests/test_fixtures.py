@@ -269,3 +269,32 @@ def test_user_saves_order_and_ties(spark, edge):
     assert result[4] == ("Ins", "One") and result[5] == (None, None)
     assert len(result) == 6
     assert [r.user_id for r in writes.ignored_updates(edge.users, saves).collect()] == [77]
+
+
+def test_edge_reply_pairs_and_reach(edge):
+    # Reply 5's parent is missing and reply 6 answers itself.
+    board = [tuple(r) for r in metrics.top_reply_pairs(edge.replies, 10).collect()]
+    assert sorted(board) == [(1, 0, 1, 1), (2, 1, 0, 1), (3, 2, 0, 1), (4, 3, 3, 1)]
+    assert [tuple(r) for r in metrics.top_reply_pairs(edge.replies, 2).orderBy("rank").collect()] == [
+        (1, 0, 1, 1),
+        (2, 1, 0, 1),
+    ]
+    reach = sorted(tuple(r) for r in metrics.user_reply_reach(edge.users, edge.replies).collect())
+    assert reach == [(0, 1, 2), (1, 1, 1), (2, 1, 0), (3, 0, 0)]
+
+
+def test_repeated_answers_add_up(spark):
+    rows = dict(EDGE)
+    rows["replies"] = [
+        (1, 10, None, 0, "a"),
+        (2, 10, 1, 1, "b"),
+        (3, 10, 1, 1, "c"),
+        (4, 10, 3, 1, "d"),
+        (5, 10, 4, None, "e"),
+    ]
+    forum = Forum.from_rows(spark, rows)
+    board = [tuple(r) for r in metrics.top_reply_pairs(forum.replies, 10).orderBy("rank").collect()]
+    # Two answers from user 1 under user 0's reply; one from user 1 to itself.
+    assert board == [(1, 1, 0, 2), (2, 1, 1, 1)]
+    reach = sorted(tuple(r) for r in metrics.user_reply_reach(forum.users, forum.replies).collect())
+    assert reach == [(0, 0, 1), (1, 1, 0), (2, 0, 0), (3, 0, 0)]
