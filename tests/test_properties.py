@@ -103,3 +103,32 @@ def test_ranks_follow_order(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "k long")
     ranked = [(r.rank, r.k) for r in top_n(df, [F.col("k").desc()], 5).orderBy("rank").collect()]
     assert ranked == [(i + 1, k) for i, k in enumerate(sorted(values, reverse=True)[:5])]
+
+
+reply_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(1, 25)), st.one_of(st.none(), st.integers(0, 5))),
+    min_size=0,
+    max_size=25,
+)
+
+
+@SLOW
+@given(reply_rows, st.integers(0, 8))
+def test_reply_pairs_and_reach_match_a_direct_count(spark, rows, n):
+    # Reply i + 1 names parent p (possibly missing, null or itself) and author u.
+    replies = [(i + 1, 1, p, u, "b") for i, (p, u) in enumerate(rows)]
+    forum = Forum.from_rows(
+        spark, {"users": [(i, "f", "l") for i in range(6)], "replies": replies}
+    )
+    author = {r[0]: r[3] for r in replies}
+    counts = {}
+    for _, _, parent, user, _ in replies:
+        if parent in author and user is not None and author[parent] is not None:
+            counts[(user, author[parent])] = counts.get((user, author[parent]), 0) + 1
+    ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1]))[:n]
+    want = [(i + 1, a, b, c) for i, ((a, b), c) in enumerate(ordered)]
+    got = [tuple(r) for r in metrics.top_reply_pairs(forum.replies, n).orderBy("rank").collect()]
+    assert got == want
+    others = {pair for pair in counts if pair[0] != pair[1]}
+    reach = [(u, sum(a == u for a, _ in others), sum(b == u for _, b in others)) for u in range(6)]
+    assert sorted(tuple(r) for r in metrics.user_reply_reach(forum.users, forum.replies).collect()) == reach
