@@ -54,6 +54,7 @@ def repeated_suffixes(rows: DataFrame, doublings: int) -> DataFrame:
     equal rank are one interval. ``last`` is the last line that the beginning covers.
     """
     often = rows.groupBy("rank").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("rank")
+    often = often.checkpoint()  # a join with a stored table can split a line that very many documents have
     known = rows.join(often, "rank").withColumn("last", F.col("line")).checkpoint()
     for depth in (1 << d for d in range(doublings)):
         order = Window.partitionBy("doc_id", "version").orderBy("at")
