@@ -80,26 +80,15 @@ def average_karma(owners: DataFrame, questions: DataFrame, likes: DataFrame) ->
     )
 
 
-# A board of at most this many rows is collected to look its rows up by key.
-SMALL_BOARD = 1000
+def _with_rows(board: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
+    """Join a ranked board with the rows of ``table`` that its ``key`` names.
 
-
-def fetch_rows(board: DataFrame, key: str, table: DataFrame, table_key: str, n: int) -> DataFrame:
-    """Join a ranked board with the rows of ``table`` its ``key`` names.
-
-    A board of ``0 <= n <= SMALL_BOARD`` rows is brought to the driver (its
-    size is bounded by ``n``), so the table is read with a pushed
-    ``table_key IN (...)`` filter that lets Parquet skip row groups, and is
-    never shuffled; the aggregation behind the board runs once. Larger or
-    unbounded boards are joined as DataFrames.
+    The table's columns get a prefix, so a board made from the same table is no
+    ambiguity. The board is the small side for any size worth showing; whether
+    it is broadcast is left to Spark's check of its size.
     """
-    if 0 <= n <= SMALL_BOARD:
-        rows = board.collect()
-        local = board.sparkSession.createDataFrame(rows, board.schema)
-        wanted = [r[key] for r in rows if r[key] is not None]
-        matched = table.filter(F.col(table_key).isin(wanted)) if wanted else table.limit(0)
-        return local.join(matched, local[key] == matched[table_key], "inner")
-    return board.join(table, board[key] == table[table_key], "inner")
+    rows = table.select(*[F.col(c).alias(f"__row_{c}") for c in table.columns])
+    return board.join(rows, F.col(key) == F.col(f"__row_{table_key}"), "inner")
 
 
 def _ranked_questions(questions: DataFrame, counts: DataFrame, count_name: str, n: int) -> DataFrame:
@@ -107,8 +96,8 @@ def _ranked_questions(questions: DataFrame, counts: DataFrame, count_name: str,
     # take a place; the wide question rows are fetched for the winners only.
     existing = counts.join(questions.select(F.col("id").alias("question_id")), "question_id", "left_semi")
     board = top_n(existing, [F.col(count_name).desc(), F.col("question_id").asc()], n)
-    ranked = fetch_rows(board, "question_id", questions, "id", n)
-    return ranked.select("rank", *[questions[c] for c in questions.columns], count_name)
+    ranked = _with_rows(board, "question_id", questions, "id")
+    return ranked.select("rank", *[F.col(f"__row_{c}").alias(c) for c in questions.columns], count_name)
 
 
 def most_liked(questions: DataFrame, likes: DataFrame, n: int = 10) -> DataFrame:
@@ -123,23 +112,20 @@ def most_followed(questions: DataFrame, follows: DataFrame, n: int = 10) -> Data
     )
 
 
-def with_author_names(board: DataFrame, users: DataFrame, n: int) -> DataFrame:
+def with_author_names(board: DataFrame, users: DataFrame) -> DataFrame:
     """Attach the author's names to a ranked board (null if the author is missing)."""
     names = users.select(
-        F.col("id").alias("__author"),
-        F.col("fname").alias("author_fname"),
-        F.col("lname").alias("author_lname"),
+        F.col("id").alias("author_id"), F.col("fname").alias("author_fname"), F.col("lname").alias("author_lname")
     )
-    named = fetch_rows(board.select("rank", "author_id"), "author_id", names, "__author", n).drop("__author")
-    # Should users repeat an id, keep one name per rank.
+    # Should users repeat an id, one of its names is kept for each rank.
     first = Window.partitionBy("rank").orderBy("author_fname", "author_lname")
-    named = named.withColumn("__n", F.row_number().over(first)).filter("__n = 1").drop("__n", "author_id")
-    return board.join(named, "rank", "left")
+    named = board.join(names, "author_id", "left").withColumn("__n", F.row_number().over(first))
+    return named.filter("__n = 1").drop("__n")
 
 
 def most_liked_with_authors(users: DataFrame, questions: DataFrame, likes: DataFrame, n: int = 10) -> DataFrame:
     board = most_liked(questions, likes, n)
-    return with_author_names(board, users, n).select(
+    return with_author_names(board, users).select(
         "rank",
         F.col("id").alias("question_id"),
         "title",
@@ -154,7 +140,7 @@ def most_followed_with_authors(
     users: DataFrame, questions: DataFrame, follows: DataFrame, n: int = 10
 ) -> DataFrame:
     board = most_followed(questions, follows, n)
-    return with_author_names(board, users, n).select(
+    return with_author_names(board, users).select(
         "rank",
         F.col("id").alias("question_id"),
         "title",
@@ -168,8 +154,8 @@ def most_followed_with_authors(
 def _user_board(users: DataFrame, scores: DataFrame, order, n: int) -> DataFrame:
     existing = scores.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     board = top_n(existing, order, n)
-    people = users.select(F.col("id").alias("__user"), "fname", "lname")
-    return fetch_rows(board, "user_id", people, "__user", n).drop("__user")
+    named = _with_rows(board, "user_id", users, "id")
+    return named.select(*board.columns, F.col("__row_fname").alias("fname"), F.col("__row_lname").alias("lname"))
 
 
 def karma_leaderboard(users: DataFrame, questions: DataFrame, likes: DataFrame, n: int = 10) -> DataFrame:
@@ -357,13 +343,13 @@ def followed_and_liked(follows: DataFrame, likes: DataFrame) -> DataFrame:
 def unanswered_questions(questions: DataFrame, replies: DataFrame) -> DataFrame:
     """Questions that no reply row points to."""
     return questions.join(
-        replies.select(F.col("question_id").alias("id")), "id", "left_anti"
+        replies.select(F.col("question_id").alias("id")).distinct(), "id", "left_anti"
     ).select("id", "title", "author_id")
 
 
 def users_without_questions(users: DataFrame, questions: DataFrame) -> DataFrame:
     """Users who wrote no question, whose average karma is therefore undefined."""
-    return users.join(questions.select(F.col("author_id").alias("id")), "id", "left_anti").select(
+    return users.join(questions.select(F.col("author_id").alias("id")).distinct(), "id", "left_anti").select(
         "id", "fname", "lname"
     )
 

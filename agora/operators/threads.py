@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.components import connected_components
 from agora.functions.ordering import number_rows
 
 
@@ -35,9 +36,13 @@ def reply_links(replies: DataFrame) -> DataFrame:
         F.col("id").isNotNull()
     )
     ids = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("parent_exists"))
-    return nodes.join(ids, "parent", "left").select(
+    # Most replies are top-level. They go round the join, whose null key would
+    # bring them all to one task.
+    below = nodes.filter(F.col("parent").isNotNull()).join(ids, "parent", "left")
+    top = nodes.filter(F.col("parent").isNull()).withColumn("parent_exists", F.lit(False))
+    return below.select(
         "id", "parent", F.coalesce("parent_exists", F.lit(False)).alias("parent_exists")
-    )
+    ).unionByName(top)
 
 
 def reply_depths(replies: DataFrame) -> DataFrame:
@@ -320,9 +325,10 @@ def thread_shape_per_question(replies: DataFrame) -> DataFrame:
     parents = replies.select(
         F.col("id").alias("parent_reply_id"), F.col("question_id").alias("parent_question_id")
     ).dropDuplicates(["parent_reply_id"])
-    rows = replies.select("id", "question_id", "parent_reply_id").join(
-        parents, "parent_reply_id", "left"
-    ).join(depths, "id", "left")
+    links = replies.select("id", "question_id", "parent_reply_id")
+    below = links.filter(F.col("parent_reply_id").isNotNull()).join(parents, "parent_reply_id", "left")
+    top = links.filter(F.col("parent_reply_id").isNull())
+    rows = below.unionByName(top, allowMissingColumns=True).join(depths, "id", "left")
     has_parent = F.col("parent_reply_id").isNotNull()
     missing = has_parent & F.col("parent_question_id").isNull()
     elsewhere = has_parent & F.col("parent_question_id").isNotNull() & (
@@ -346,35 +352,6 @@ def reply_user_edges(replies: DataFrame) -> DataFrame:
     return both.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, label)``: label = lowest node id in the node's connected component.
-
-    Min-label propagation with a pointer jump each round: a node takes the
-    lowest label among itself and its neighbours, then the label of that
-    label. Labels only fall and always name a node of the same component, so
-    when a round changes nothing every component carries its lowest id.
-    """
-    labels = _settle(edges.groupBy(F.col("src").alias("node")).agg(F.least(F.col("src"), F.min("dst")).alias("label")).select("node", "label"))
-    while True:
-        offered = edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("__l")), "dst", "inner")
-        best = offered.groupBy(F.col("src").alias("node")).agg(F.min("__l").alias("__best"))
-        lowered = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("__best", "label")).alias("label")
-        )
-        hop = lowered.select(F.col("node").alias("label"), F.col("label").alias("__jump"))
-        jumped = lowered.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("__jump", "label")).alias("label")
-        )
-        jumped = _settle(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node", "inner").filter(
-            F.col("label") != F.col("__old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels
-
-
 def user_reply_components(replies: DataFrame) -> DataFrame:
     """``(user_id, component_id, component_size)`` for users linked by replying to each other."""
     labels = connected_components(reply_user_edges(replies))

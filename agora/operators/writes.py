@@ -271,50 +271,63 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _refuse_input(path: str, inputs: Sequence[str]) -> None:
-    normalized = path.rstrip("/")
-    if any(normalized == p.rstrip("/") for p in inputs):
-        raise ValueError(f"refusing to overwrite input {path}; write to a new location")
+def _refuse_inputs(written: Sequence[str], inputs: Sequence[str]) -> None:
+    """Stop before a written folder is, holds or lies in something that the job reads."""
+
+    def parts(path: str) -> list[str]:
+        return [p for p in path.removeprefix("file:").split("/") if p]
+
+    for out in written:
+        for source in inputs:
+            one, other = parts(out), parts(source)
+            shared = min(len(one), len(other))
+            if one[:shared] == other[:shared]:
+                raise ValueError(f"refusing to write {out}, which overlaps the input {source}")
 
 
 def user_saves_job(users: DataFrame, saves: DataFrame, out: str, inputs: Sequence[str] = ()) -> WrittenBatch:
     """Write the users table after a save batch, and the update requests that were ignored."""
-    _refuse_input(out, inputs)
+    _refuse_inputs([f"{out}/users", f"{out}/ignored_updates"], inputs)
     _write(apply_user_saves(users, saves), f"{out}/users")
     _write(ignored_updates(users, saves), f"{out}/ignored_updates")
     return WrittenBatch(table=f"{out}/users", report=f"{out}/ignored_updates")
 
 
+def user_inserts_job(users: DataFrame, saves: DataFrame, out: str, inputs: Sequence[str] = ()) -> WrittenBatch:
+    """Write the users table with the new users of a save batch, and these rows on their own."""
+    _refuse_inputs([f"{out}/users", f"{out}/new_users"], inputs)
+    new_rows = save_insert_users(users, saves)
+    _write(new_rows, f"{out}/new_users")
+    new_rows = users.sparkSession.read.schema(new_rows.schema).parquet(f"{out}/new_users")
+    columns = SCHEMAS[USERS].names
+    _write(users.select(*columns).unionByName(new_rows.select(*columns)), f"{out}/users")
+    return WrittenBatch(table=f"{out}/users", report=f"{out}/new_users")
+
+
+def _write_submissions(
+    table: DataFrame, new_rows: DataFrame, outcomes: DataFrame, submissions: DataFrame, reason: str, name: str, out: str
+) -> WrittenBatch:
+    """Write a table with its accepted rows, the rejected submissions as they came, and all outcomes."""
+    _write(table.select(*new_rows.columns).unionByName(new_rows), f"{out}/{name}")
+    rejected = outcomes.filter("NOT accepted").select("submission_id")
+    returned = distinct_requests(submissions, "submission_id").join(rejected, "submission_id", "left_semi")
+    _write(returned.withColumn("reason", F.lit(reason)), f"{out}/quarantine")
+    _write(outcomes, f"{out}/outcomes")
+    return WrittenBatch(table=f"{out}/{name}", quarantine=f"{out}/quarantine", report=f"{out}/outcomes")
+
+
 def question_submissions_job(
-    users: DataFrame,
-    questions: DataFrame,
-    submissions: DataFrame,
-    out: str,
-    batch_tag: str,
-    inputs: Sequence[str] = (),
+    users: DataFrame, questions: DataFrame, submissions: DataFrame, out: str, inputs: Sequence[str] = ()
 ) -> WrittenBatch:
-    """Append accepted questions under ``batch_tag`` and quarantine the rejected ones.
+    """Write the questions table with a batch's accepted questions, and quarantine the others.
 
-    Accepted rows go to ``out/questions/batch=<tag>``, so the questions table is
-    the old files plus that folder; re-running a batch replaces its folder
-    instead of inserting twice.
+    The table is a new version beside the old one. Running the same batch on the
+    same old version again gives the same ids and replaces the output.
     """
-    _refuse_input(out, inputs)
-    result = import_question_submissions(users, questions, submissions).checkpoint(eager=True)
-    _write(
-        result.filter("accepted").select(
-            F.col("question_id").alias("id"), "title", "body", "author_id"
-        ),
-        f"{out}/questions/batch={batch_tag}",
-    )
-    _write(
-        result.filter("NOT accepted").select("submission_id", "title", "body", F.lit("author_not_found").alias("reason")),
-        f"{out}/quarantine/batch={batch_tag}",
-    )
-    _write(result, f"{out}/outcomes/batch={batch_tag}")
-    return WrittenBatch(
-        table=f"{out}/questions", quarantine=f"{out}/quarantine", report=f"{out}/outcomes/batch={batch_tag}"
-    )
+    _refuse_inputs([f"{out}/{part}" for part in ("questions", "quarantine", "outcomes")], inputs)
+    outcomes = import_question_submissions(users, questions, submissions).checkpoint(eager=True)
+    accepted = outcomes.filter("accepted").select(F.col("question_id").alias("id"), "title", "body", "author_id")
+    return _write_submissions(questions, accepted, outcomes, submissions, "author_not_found", "questions", out)
 
 
 def reply_submissions_job(
@@ -323,27 +336,12 @@ def reply_submissions_job(
     replies: DataFrame,
     submissions: DataFrame,
     out: str,
-    batch_tag: str,
     inputs: Sequence[str] = (),
 ) -> WrittenBatch:
-    """Append accepted replies under ``batch_tag`` and quarantine the rejected ones."""
-    _refuse_input(out, inputs)
-    result = import_reply_submissions(users, questions, replies, submissions).checkpoint(eager=True)
-    _write(
-        result.filter("accepted").select(
-            F.col("reply_id").alias("id"), "question_id", "parent_reply_id", "user_id", "body"
-        ),
-        f"{out}/replies/batch={batch_tag}",
-    )
-    _write(
-        result.filter("NOT accepted").select(
-            "submission_id",
-            "body",
-            F.lit("question_or_author_not_found").alias("reason"),
-        ),
-        f"{out}/quarantine/batch={batch_tag}",
-    )
-    _write(result, f"{out}/outcomes/batch={batch_tag}")
-    return WrittenBatch(
-        table=f"{out}/replies", quarantine=f"{out}/quarantine", report=f"{out}/outcomes/batch={batch_tag}"
+    """Write the replies table with a batch's accepted replies, and quarantine the others."""
+    _refuse_inputs([f"{out}/{part}" for part in ("replies", "quarantine", "outcomes")], inputs)
+    outcomes = import_reply_submissions(users, questions, replies, submissions).checkpoint(eager=True)
+    accepted = outcomes.filter("accepted").select(
+        F.col("reply_id").alias("id"), "question_id", "parent_reply_id", "user_id", "body"
     )
+    return _write_submissions(replies, accepted, outcomes, submissions, "question_or_author_not_found", "replies", out)

@@ -60,7 +60,5 @@ def streaming_user_saves(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_question_submissions(spark: SparkSession, folder: str) -> DataFrame:
     paths = _paths(spark, "question-submissions")
     f = read_forum(spark, folder)
-    jobs.streaming_question_submissions(
-        spark, _arriving(spark, folder, QUESTION_SUBMISSIONS), f.users, f.questions, paths
-    )
-    return jobs.current_submission_outcomes(spark, paths.output)
+    jobs.streaming_question_submissions(spark, _arriving(spark, folder, QUESTION_SUBMISSIONS), f.users, paths)
+    return jobs.current_submission_outcomes(spark, f.questions, paths.output)

@@ -43,8 +43,10 @@ def apply_user_saves(spark: SparkSession, folder: str) -> DataFrame:
 def save_insert_users(spark: SparkSession, folder: str) -> DataFrame:
     f = read_forum(spark, folder)
     out = scratch_path(spark, "user-inserts")
-    writes.save_insert_users(f.users, _batch(spark, folder, USER_SAVES)).write.parquet(out)
-    return spark.read.parquet(out)
+    written = writes.user_inserts_job(
+        f.users, _batch(spark, folder, USER_SAVES), out, inputs=[table_path(folder, "users")]
+    )
+    return spark.read.parquet(written.report)
 
 
 def save_update_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +60,7 @@ def import_question_submissions(spark: SparkSession, folder: str) -> DataFrame:
     f = read_forum(spark, folder)
     out = scratch_path(spark, "question-import")
     written = writes.question_submissions_job(
-        f.users, f.questions, _batch(spark, folder, QUESTION_SUBMISSIONS), out, batch_tag="import"
+        f.users, f.questions, _batch(spark, folder, QUESTION_SUBMISSIONS), out, inputs=[folder]
     )
     return spark.read.parquet(written.report)
 
@@ -67,7 +69,7 @@ def import_reply_submissions(spark: SparkSession, folder: str) -> DataFrame:
     f = read_forum(spark, folder)
     out = scratch_path(spark, "reply-import")
     written = writes.reply_submissions_job(
-        f.users, f.questions, f.replies, _batch(spark, folder, REPLY_SUBMISSIONS), out, batch_tag="import"
+        f.users, f.questions, f.replies, _batch(spark, folder, REPLY_SUBMISSIONS), out, inputs=[folder]
     )
     return spark.read.parquet(written.report)
 

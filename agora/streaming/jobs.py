@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agora.functions.ordering import number_rows, top_n
-from agora.operators.writes import lookup_first
+from agora.operators.writes import largest_id, lookup_first
 from agora.schema import BATCH_SCHEMAS, SCHEMAS
 
 
@@ -308,55 +308,25 @@ def streaming_question_submissions(
     spark: SparkSession,
     submissions: DataFrame,
     users: DataFrame,
-    questions: DataFrame,
     paths: StreamPaths,
     until_done: bool = True,
 ) -> StreamingQuery:
-    """Resolve authors of arriving submissions and append accepted questions with new ids.
+    """Resolve the authors of arriving submissions; accepted ones are numbered when read.
 
-    Retried submissions are dropped by the state store; each batch looks
-    authors up in the fixed users table and numbers its accepted rows after
-    the largest id assigned so far (kept as a one-row high-water mark per
-    batch), in submission id order. Accepted rows go to
-    ``questions``, rejected ones to ``quarantine``.
+    Retried submissions are dropped by the state store; each batch looks authors
+    up in the fixed users table. Ids follow the order of submission ids, whatever
+    the order of arrival, so they are given by ``current_submission_outcomes``.
+    Rejected submissions also go to ``quarantine`` as they came.
     """
-    base = questions.agg(F.max("id")).first()[0] or 0
-    outcomes_root = f"{paths.output}/outcomes"
-    marks = f"{paths.output}/high_water"
 
     def ingest(fresh: DataFrame, batch_id: int) -> None:
-        previous = _previous_batch(spark, marks, batch_id)
-        start = int(base)
-        if previous is not None:
-            start = max(start, int(previous.first()["largest_id"]))
         resolved = lookup_first(fresh, "author_fname", users, "fname", "author_id")
-        accepted = number_rows(resolved.filter(F.col("author_id").isNotNull()), ["submission_id"], "question_id", start=start + 1)
-        rejected = resolved.filter(F.col("author_id").isNull()).withColumn(
-            "question_id", F.lit(None).cast("bigint")
-        )
-        columns = ["submission_id", "accepted", "question_id", "author_id", "title", "body"]
-        outcome = accepted.withColumn("accepted", F.lit(True)).select(*columns).unionByName(
-            rejected.select(
-                "submission_id",
-                F.lit(False).alias("accepted"),
-                "question_id",
-                F.lit(None).cast("bigint").alias("author_id"),
-                "title",
-                "body",
-            )
+        resolved.write.mode("overwrite").parquet(_batch_folder(f"{paths.output}/outcomes", batch_id))
+        written = spark.read.schema(resolved.schema).parquet(_batch_folder(f"{paths.output}/outcomes", batch_id))
+        rejected = written.filter(F.col("author_id").isNull()).drop("author_id")
+        rejected.withColumn("reason", F.lit("author_not_found")).write.mode("overwrite").parquet(
+            _batch_folder(f"{paths.output}/quarantine", batch_id)
         )
-        outcome.write.mode("overwrite").parquet(_batch_folder(outcomes_root, batch_id))
-        written = spark.read.parquet(_batch_folder(outcomes_root, batch_id))
-        largest = written.agg(F.max("question_id")).first()[0]
-        spark.createDataFrame([(max(start, int(largest or 0)),)], "largest_id bigint").write.mode(
-            "overwrite"
-        ).parquet(_batch_folder(marks, batch_id))
-        written.filter("accepted").select(
-            F.col("question_id").alias("id"), "title", "body", "author_id"
-        ).write.mode("overwrite").parquet(_batch_folder(f"{paths.output}/questions", batch_id))
-        written.filter("NOT accepted").select(
-            "submission_id", "title", "body", F.lit("author_not_found").alias("reason")
-        ).write.mode("overwrite").parquet(_batch_folder(f"{paths.output}/quarantine", batch_id))
 
     # The state store remembers every submission id, so a retry arriving in a
     # later batch is dropped before it reaches the batch function.
@@ -366,10 +336,15 @@ def streaming_question_submissions(
     )
 
 
-def current_submission_outcomes(spark: SparkSession, output: str) -> DataFrame:
-    schema = (
-        "submission_id bigint, accepted boolean, question_id bigint, author_id bigint, title string, body string"
-    )
-    return _published(spark, f"{output}/outcomes", schema).select(
-        "submission_id", "accepted", "question_id", "author_id", "title", "body"
-    )
+def current_submission_outcomes(spark: SparkSession, questions: DataFrame, output: str) -> DataFrame:
+    """What became of every submission so far, with the ids of accepted questions.
+
+    These continue from the largest id in ``questions`` in submission id order, as
+    if all submissions had come in one batch.
+    """
+    schema = "submission_id bigint, author_id bigint, title string, body string"
+    known = _published(spark, f"{output}/outcomes", schema).withColumn("accepted", F.col("author_id").isNotNull())
+    accepted = number_rows(known.filter("accepted"), ["submission_id"], "question_id", start=largest_id(questions) + 1)
+    rejected = known.filter("NOT accepted").withColumn("question_id", F.lit(None).cast("bigint"))
+    columns = ["submission_id", "accepted", "question_id", "author_id", "title", "body"]
+    return accepted.select(*columns).unionByName(rejected.select(*columns))

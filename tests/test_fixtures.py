@@ -1,4 +1,4 @@
-"""Golden answers on a three-user seed forum and edge cases on a dirtier one.
+"""Answers worked out by hand on a four-user forum and edge cases on a dirtier one.
 
 All names and texts below are made up for the tests.
 """
@@ -12,15 +12,22 @@ from agora.operators import checks, filters, metrics, relations, writes
 from agora.schema import SCHEMAS, Forum
 
 SEED = {
-    "users": [(1, "Ada", "Lane"), (2, "Ben", "Lane"), (3, "Cy", "Moss")],
+    "users": [(5, "Mia", "Stone"), (6, "Noor", "Stone"), (8, "Raj", "Vale"), (9, "Mia", "Hart")],
     "questions": [
-        (1, "Price?", "Is it high?", 1),
-        (2, "Date?", "Is it soon?", 2),
-        (3, "Keys?", "Who's got them?", 2),
+        (21, "Where to sail?", "Any lakes nearby?", 8),
+        (22, "Best soup?", None, 5),
+        (24, "Loud fan", "It rattles at night.", 8),
+        (25, "Old maps", "Who collects them?", 6),
     ],
-    "question_follows": [(1, 3, 2)],
-    "replies": [(1, 2, None, 3, "No."), (2, 2, 1, 2, "Why not?")],
-    "question_likes": [(1, 1, 1), (2, 1, 2), (3, 3, 2)],
+    "question_follows": [(1, 5, 21), (2, 9, 21), (3, 8, 25), (4, 5, 25), (5, 6, 21)],
+    "replies": [
+        (31, 22, None, 6, "Leek."),
+        (32, 22, None, 9, "Pea."),
+        (33, 22, 31, 5, "With cream?"),
+        (34, 22, 33, 6, "Always."),
+        (35, 24, None, 5, "Oil it."),
+    ],
+    "question_likes": [(1, 5, 24), (2, 6, 24), (3, 9, 22), (4, 6, 21), (5, 9, 24), (6, 8, 22)],
 }
 
 EDGE = {
@@ -61,30 +68,83 @@ def pairs(df, a, b):
 
 
 def test_seed_lookups(seed):
-    assert ids(filters.where_equals(seed.users, {"lname": "Lane"})) == [1, 2]
-    assert ids(filters.find_by_name(seed.users, "Ben", "Lane")) == [2]
-    assert ids(filters.questions_by_author(seed.questions, 2)) == [2, 3]
-    assert ids(filters.replies_by_user(seed.replies, 3)) == [1]
-    assert ids(filters.replies_by_question(seed.replies, 2)) == [1, 2]
-
-
-def test_seed_relations(seed):
-    assert ids(relations.followers_for_question(seed.users, seed.follows, 2)) == [3]
-    assert ids(relations.followed_questions_for_user(seed.questions, seed.follows, 3)) == [2]
-    assert ids(relations.likers_for_question(seed.users, seed.likes, 2)) == [1, 3]
-    assert ids(relations.liked_questions_for_user(seed.users, seed.questions, seed.likes, 1)) == [1, 2]
-    assert pairs(relations.question_author(seed.questions, seed.users), "owner_id", "id") == [(1, 1), (2, 2), (3, 2)]
-    assert pairs(relations.parent_reply(seed.replies, seed.replies), "owner_id", "id") == [(2, 1)]
-    assert pairs(relations.child_replies(seed.replies, seed.replies), "owner_id", "id") == [(1, 2)]
+    assert ids(filters.where_equals(seed.users, {"lname": "Stone"})) == [5, 6]
+    assert ids(filters.find_by_name(seed.users, "Mia", "Hart")) == [9]
+    assert ids(filters.questions_by_author(seed.questions, 8)) == [21, 24]
+    assert ids(filters.replies_by_user(seed.replies, 6)) == [31, 34]
+    assert ids(filters.replies_by_question(seed.replies, 22)) == [31, 32, 33, 34]
+
+
+def test_seed_relations_from_one(seed):
+    assert ids(relations.followers_for_question(seed.users, seed.follows, 21)) == [5, 6, 9]
+    assert ids(relations.followed_questions_for_user(seed.questions, seed.follows, 5)) == [21, 25]
+    assert ids(relations.likers_for_question(seed.users, seed.likes, 24)) == [5, 6, 9]
+    assert ids(relations.liked_questions_for_user(seed.users, seed.questions, seed.likes, 6)) == [21, 24]
+
+
+def test_seed_relations_from_all(seed):
+    f, r = seed, relations
+    found = {
+        "question_author": (r.question_author(f.questions, f.users), [(21, 8), (22, 5), (24, 8), (25, 6)]),
+        "authored_questions": (r.authored_questions(f.users, f.questions), [(5, 22), (6, 25), (8, 21), (8, 24)]),
+        "authored_replies": (r.authored_replies(f.users, f.replies), [(5, 33), (5, 35), (6, 31), (6, 34), (9, 32)]),
+        "followed_questions": (r.followed_questions(f.users, f.follows, f.questions), [(5, 21), (5, 25), (6, 21), (8, 25), (9, 21)]),
+        "liked_questions": (r.liked_questions(f.users, f.likes, f.questions), [(5, 24), (6, 21), (6, 24), (8, 22), (9, 22), (9, 24)]),
+        "question_replies": (r.question_replies(f.questions, f.replies), [(22, 31), (22, 32), (22, 33), (22, 34), (24, 35)]),
+        "question_followers": (r.question_followers(f.questions, f.follows, f.users), [(21, 5), (21, 6), (21, 9), (25, 5), (25, 8)]),
+        "reply_author": (r.reply_author(f.replies, f.users), [(31, 6), (32, 9), (33, 5), (34, 6), (35, 5)]),
+        "reply_question": (r.reply_question(f.replies, f.questions), [(31, 22), (32, 22), (33, 22), (34, 22), (35, 24)]),
+        "parent_reply": (r.parent_reply(f.replies, f.replies), [(33, 31), (34, 33)]),
+        "child_replies": (r.child_replies(f.replies, f.replies), [(31, 33), (33, 34)]),
+    }
+    for name, (frame, wanted) in found.items():
+        assert pairs(frame, "owner_id", "id") == wanted, name
 
 
 def test_seed_metrics(seed):
-    assert metrics.num_likes_for_question(seed.likes, 3).first()["num_likes"] == 0
-    assert pairs(metrics.num_likes(seed.questions, seed.likes), "owner_id", "num_likes") == [(1, 1), (2, 2), (3, 0)]
+    assert metrics.num_likes_for_question(seed.likes, 25).first()["num_likes"] == 0
+    assert pairs(metrics.num_likes(seed.questions, seed.likes), "owner_id", "num_likes") == [(21, 1), (22, 2), (24, 3), (25, 0)]
     karma = {r.owner_id: r.average_karma for r in metrics.average_karma(seed.users, seed.questions, seed.likes).collect()}
-    assert karma == {1: 1.0, 2: 1.0, 3: None}
-    assert [r.id for r in metrics.most_followed(seed.questions, seed.follows, 3).orderBy("rank").collect()] == [2]
-    assert [r.id for r in metrics.most_liked(seed.questions, seed.likes, 3).orderBy("rank").collect()] == [2, 1]
+    assert karma == {5: 2.0, 6: 0.0, 8: 2.0, 9: None}
+    assert [r.id for r in metrics.most_followed(seed.questions, seed.follows, 3).orderBy("rank").collect()] == [21, 25]
+    assert [r.id for r in metrics.most_liked(seed.questions, seed.likes, 3).orderBy("rank").collect()] == [24, 22, 21]
+
+
+def test_seed_boards_and_lists(seed):
+    karma = metrics.karma_leaderboard(seed.users, seed.questions, seed.likes).orderBy("rank").collect()
+    assert [tuple(r) for r in karma] == [(1, 5, "Mia", "Stone", 1, 2, 2.0), (2, 8, "Raj", "Vale", 2, 4, 2.0), (3, 6, "Noor", "Stone", 1, 0, 0.0)]
+    repliers = metrics.top_repliers(seed.users, seed.replies).orderBy("rank").collect()
+    assert [(r.user_id, r.num_replies) for r in repliers] == [(5, 2), (6, 2), (9, 1)]
+    assert ids(metrics.unanswered_questions(seed.questions, seed.replies)) == [21, 25]
+    assert ids(metrics.users_without_questions(seed.users, seed.questions)) == [9]
+    assert pairs(metrics.question_participants(seed.questions, seed.replies, seed.follows, seed.likes), "question_id", "participants") == [
+        (21, 4),
+        (22, 4),
+        (24, 4),
+        (25, 3),
+    ]
+
+
+@pytest.mark.parametrize("n", [0, 10, 1000, 1001, -1])
+def test_boards_of_any_size_begin_alike(spark, n):
+    """More than a thousand questions and users, question i with i % 7 likes and follows."""
+    users = spark.range(1, 1206).selectExpr("id", "concat('f', id) fname", "'l' lname")
+    questions = spark.range(1, 1206).selectExpr("id", "'t' title", "'b' body", "id author_id")
+    edges = questions.selectExpr("explode(sequence(0, id % 7)) nth", "id question_id").filter("nth > 0")
+    edges = edges.selectExpr("question_id * 10 + nth id", "nth user_id", "question_id")
+    replies = edges.selectExpr("id", "question_id", "cast(null as bigint) parent_reply_id", "question_id user_id", "'b' body")
+    wanted = sorted((i for i in range(1, 1206) if i % 7), key=lambda i: (-(i % 7), i))
+    boards = {
+        "id": [metrics.most_liked(questions, edges, n), metrics.most_followed(questions, edges, n)],
+        "question_id": [
+            metrics.most_liked_with_authors(users, questions, edges, n),
+            metrics.most_followed_with_authors(users, questions, edges, n),
+        ],
+        "user_id": [metrics.top_repliers(users, replies, n), metrics.karma_leaderboard(users, questions.filter("id % 7 > 0"), edges, n)],
+    }
+    for key, frames in boards.items():
+        for frame in frames:
+            assert [r[key] for r in frame.orderBy("rank").collect()] == (wanted if n < 0 else wanted[:n])
 
 
 # Edge ------------------------------------------------------------------------

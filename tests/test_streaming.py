@@ -111,16 +111,19 @@ def test_user_saves_with_late_and_retried_requests(spark, data_root, tmp_path):
     assert rows_of(got, ["id", "fname", "lname"]) == rows_of(want, ["id", "fname", "lname"])
 
 
-def test_question_submissions_in_arrival_batches(spark, data_root, tmp_path):
+@pytest.mark.parametrize("order", ["submission_id", "-submission_id", "submitted_at"])
+def test_question_submissions_get_the_same_ids_in_any_arrival_order(spark, data_root, tmp_path, order):
     folder = str(data_root / "odd")
     forum = read_forum(spark, folder)
-    files, arrivals = _staged(tmp_path, folder, QUESTION_SUBMISSIONS, 3, sort_by="submission_id")
+    files, arrivals = _staged(tmp_path, folder, QUESTION_SUBMISSIONS, 3, sort_by=order.lstrip("-"))
+    if order.startswith("-"):
+        files = files[::-1]
     paths = _paths(tmp_path)
-    for upto in (1, 1, 3):
+    for upto in (1, 1, 3):  # the second run starts again with nothing new
         _arrive(files, arrivals, upto)
         stream = jobs.read_stream(spark, str(arrivals), QUESTION_SUBMISSIONS, files_per_batch=1)
-        jobs.streaming_question_submissions(spark, stream, forum.users, forum.questions, paths)
-    got = jobs.current_submission_outcomes(spark, paths.output)
+        jobs.streaming_question_submissions(spark, stream, forum.users, paths)
+    got = jobs.current_submission_outcomes(spark, forum.questions, paths.output)
     subs = read_batch(spark, table_path(folder, QUESTION_SUBMISSIONS), QUESTION_SUBMISSIONS)
     want = writes.import_question_submissions(forum.users, forum.questions, subs)
     cols = ["submission_id", "accepted", "question_id", "author_id", "title", "body"]

@@ -41,30 +41,53 @@ def test_user_saves_job_refuses_its_input(spark, odd):
         writes.user_saves_job(forum.users, saves, folder, inputs=[folder])
 
 
-def test_question_import_rerun_inserts_nothing_twice(spark, odd, tmp_path):
+def test_jobs_refuse_outputs_that_overlap_inputs(spark, odd, tmp_path):
+    """Nothing is deleted: the table read from inside the output folder is still whole."""
+    folder, forum = odd
+    store = str(tmp_path / "store")
+    forum.users.write.parquet(f"{store}/users")
+    users = spark.read.schema(SCHEMAS["users"]).parquet(f"{store}/users")
+    saves = read_batch(spark, table_path(folder, USER_SAVES), USER_SAVES)
+    for inputs in ([f"{store}/users"], [f"file:{store}"], [f"{store}/users/part"]):
+        with pytest.raises(ValueError):
+            writes.user_saves_job(users, saves, store, inputs=inputs)
+        with pytest.raises(ValueError):
+            writes.user_inserts_job(users, saves, store, inputs=inputs)
+    assert users.count() == forum.users.count()
+
+
+def test_user_inserts_give_the_whole_table(spark, odd, tmp_path):
+    folder, forum = odd
+    saves = read_batch(spark, table_path(folder, USER_SAVES), USER_SAVES)
+    written = writes.user_inserts_job(forum.users, saves, str(tmp_path / "inserts"))
+    new_rows = [tuple(r) for r in spark.read.parquet(written.report).select("id", "fname", "lname").collect()]
+    assert new_rows
+    assert _rows(spark, written.table, SCHEMAS["users"]) == sorted([*map(tuple, forum.users.collect()), *new_rows], key=lambda r: r[0])
+
+
+def _check_import(spark, job, table, name, subs, out):
+    written = job(out)
+    first = sorted(map(tuple, spark.read.parquet(written.table).collect()), key=lambda r: r[0])
+    assert sorted(map(tuple, spark.read.parquet(job(out).table).collect()), key=lambda r: r[0]) == first
+    old = sorted(map(tuple, table.select(*SCHEMAS[name].names).collect()), key=lambda r: r[0])
+    accepted = spark.read.parquet(written.report).filter("accepted").count()
+    assert accepted and first[: len(old)] == old and len(first) == len(old) + accepted
+    base = max((r[0] for r in old), default=0)
+    assert [r[0] for r in first[len(old) :]] == list(range(base + 1, base + 1 + accepted))
+    quarantine = spark.read.parquet(written.quarantine)
+    assert set(subs.columns) < set(quarantine.columns)
+    assert accepted + quarantine.count() == subs.dropDuplicates(["submission_id"]).count()
+
+
+def test_question_import_gives_the_whole_table_and_same_ids_again(spark, odd, tmp_path):
     folder, forum = odd
     subs = read_batch(spark, table_path(folder, QUESTION_SUBMISSIONS), QUESTION_SUBMISSIONS)
-    out = str(tmp_path / "questions")
-    written = writes.question_submissions_job(forum.users, forum.questions, subs, out, batch_tag="b1")
-    appended = _rows(spark, f"{written.table}/batch=b1")
-    writes.question_submissions_job(forum.users, forum.questions, subs, out, batch_tag="b1")
-    assert _rows(spark, f"{written.table}/batch=b1") == appended
-    outcomes = spark.read.parquet(written.report)
-    accepted = outcomes.filter("accepted").count()
-    assert len(appended) == accepted
-    quarantined = spark.read.parquet(f"{written.quarantine}/batch=b1").count()
-    assert accepted + quarantined == subs.dropDuplicates(["submission_id"]).count()
-    new_ids = sorted(r[0] for r in appended)
-    base = forum.questions.agg({"id": "max"}).first()[0] or 0
-    assert new_ids == list(range(base + 1, base + 1 + len(new_ids)))
-
-
-def test_reply_import_rerun_inserts_nothing_twice(spark, odd, tmp_path):
+    job = lambda out: writes.question_submissions_job(forum.users, forum.questions, subs, out, inputs=[folder])
+    _check_import(spark, job, forum.questions, "questions", subs, str(tmp_path / "questions"))
+
+
+def test_reply_import_gives_the_whole_table_and_same_ids_again(spark, odd, tmp_path):
     folder, forum = odd
     subs = read_batch(spark, table_path(folder, REPLY_SUBMISSIONS), REPLY_SUBMISSIONS)
-    out = str(tmp_path / "replies")
-    written = writes.reply_submissions_job(forum.users, forum.questions, forum.replies, subs, out, batch_tag="r1")
-    appended = _rows(spark, f"{written.table}/batch=r1")
-    writes.reply_submissions_job(forum.users, forum.questions, forum.replies, subs, out, batch_tag="r1")
-    assert _rows(spark, f"{written.table}/batch=r1") == appended
-    assert all(r[1] is not None and r[3] is not None for r in appended)
+    job = lambda out: writes.reply_submissions_job(forum.users, forum.questions, forum.replies, subs, out, inputs=[folder])
+    _check_import(spark, job, forum.replies, "replies", subs, str(tmp_path / "replies"))
