@@ -46,8 +46,10 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     when every document is cut at the limit, ``tokens_total`` the total without
     a limit, and ``documents_cut`` are longer than the limit. For a limit
     between two rows, the tokens kept grow by the ``documents_cut`` of the
-    lower row for each step. An empty histogram gives no rows.
+    lower row for each step. An empty histogram gives no rows. Needs a checkpoint
+    folder: the histogram is stored, so that the texts behind it are encoded once.
     """
+    histogram = histogram.checkpoint()
     sums = [F.sum("documents").alias("__docs"), F.sum(F.col("documents") * F.col("context_limit")).alias("__tokens")]
     rows = histogram.withColumn("__block", F.floor(F.col("context_limit") / BLOCK))
     before = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
