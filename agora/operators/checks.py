@@ -59,12 +59,15 @@ def check_not_null(forum: Forum) -> DataFrame:
 
 
 def foreign_key_violations(child: DataFrame, child_table: str, column: str, parent: DataFrame) -> DataFrame:
-    """Child rows whose non-null ``column`` names no parent id."""
-    parent_ids = parent.select(F.col("id").alias("__parent")).distinct()
-    refs = child.filter(F.col(column).isNotNull()).select(
-        F.col("id").alias("id"), F.col(column).alias("missing_value")
-    )
-    orphans = refs.join(parent_ids, refs["missing_value"] == parent_ids["__parent"], "left_anti")
+    """Child rows whose non-null ``column`` names no parent id.
+
+    Values are looked up once each; only rows of missing ones are fetched, in a
+    join that adaptive execution can split if very many rows share a value.
+    """
+    refs = child.select("id", F.col(column).alias("missing_value")).filter("missing_value IS NOT NULL")
+    values = refs.select("missing_value").distinct()
+    missing = values.join(parent.select(F.col("id").alias("missing_value")), "missing_value", "left_anti")
+    orphans = refs.join(missing.checkpoint(), "missing_value", "left_semi")
     return orphans.select(
         F.lit(child_table).alias("table_name"),
         F.lit(column).alias("column_name"),

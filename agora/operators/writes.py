@@ -20,7 +20,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.ordering import number_rows
-from agora.schema import REQUIRED_COLUMNS, SCHEMAS, USERS
+from agora.schema import (
+    FOLLOWS,
+    LIKES,
+    QUESTION_SAVES,
+    QUESTION_SUBMISSIONS,
+    QUESTIONS,
+    REACTION_TABLES,
+    REACTIONS,
+    REPLIES,
+    REPLY_SUBMISSIONS,
+    REQUIRED_COLUMNS,
+    SCHEMAS,
+    USER_SAVES,
+    USERS,
+    Forum,
+)
 
 
 def largest_id(table: DataFrame) -> int:
@@ -43,25 +58,17 @@ def bulk_insert(
     return new_rows, table.select(*columns).unionByName(new_rows)
 
 
-def first_id_by(table: DataFrame, column: str, value_name: str) -> DataFrame:
-    """``(column, value_name)``: the lowest id per distinct non-null ``column`` value."""
-    return (
-        table.filter(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.min("id").alias(value_name))
-        .withColumnRenamed(column, f"__lookup_{value_name}")
-    )
-
-
 def lookup_first(rows: DataFrame, rows_column: str, table: DataFrame, table_column: str, value_name: str) -> DataFrame:
     """Add ``value_name`` = lowest id of ``table`` whose ``table_column`` equals ``rows_column``.
 
     Exact, case- and blank-sensitive equality; no match or a null gives null.
-    The lookup table has one row per value, so a hot value in ``rows`` only
-    skews one side of the join and adaptive execution splits it.
+    Only values that ``rows`` asks for are grouped. Both steps are stored, so
+    adaptive execution can split a value that very many rows share, and nulls.
     """
-    firsts = first_id_by(table, table_column, value_name)
     key = f"__lookup_{value_name}"
+    asked = rows.select(F.col(rows_column).alias(key)).dropna().distinct().checkpoint()
+    found = table.select(F.col(table_column).alias(key), "id").join(asked, key, "left_semi")
+    firsts = found.groupBy(key).agg(F.min("id").alias(value_name)).checkpoint()
     return rows.join(firsts, rows[rows_column] == firsts[key], "left").drop(key)
 
 
@@ -166,12 +173,18 @@ def apply_user_saves(users: DataFrame, saves: DataFrame) -> DataFrame:
     return updated.unionByName(inserted)
 
 
-def save(table: DataFrame, records: DataFrame, order_by: Sequence[str], table_name: str) -> DataFrame:
+def save(
+    table: DataFrame,
+    records: DataFrame,
+    order_by: Sequence[str],
+    table_name: str,
+    insert_order: Sequence[str] | None = None,
+) -> DataFrame:
     """Save records into any table: a set id updates that row, a null id inserts.
 
     This is not an upsert: a set id that names no row changes nothing. Among
     several records for one id the last by ``order_by`` wins, and new ids
-    follow ``order_by``.
+    follow ``insert_order``, or ``order_by`` if it is not given.
     """
     columns = SCHEMAS[table_name].names
     values = [c for c in columns if c != "id"]
@@ -189,10 +202,35 @@ def save(table: DataFrame, records: DataFrame, order_by: Sequence[str], table_na
     )
     inserts = records.filter(F.col("id").isNull()).drop("id")
     base = largest_id(table)
-    new_rows = number_rows(inserts, list(order_by), "id", start=base + 1).select(*columns)
+    new_rows = number_rows(inserts, list(insert_order or order_by), "id", start=base + 1).select(*columns)
     return updated.unionByName(new_rows)
 
 
+# Question saves and reactions -------------------------------------------------
+
+
+def apply_question_saves(questions: DataFrame, saves: DataFrame) -> DataFrame:
+    """The questions table after a save batch; requests without an author change nothing.
+
+    Of several updates to one question the latest ``requested_at`` wins, ties to
+    the larger request id. New questions are numbered by request id.
+    """
+    accepted = distinct_requests(saves, "request_id").filter(F.col("author_id").isNotNull())
+    records = accepted.withColumnRenamed("question_id", "id")
+    return save(questions, records, ["requested_at", "request_id"], QUESTIONS, insert_order=["request_id"])
+
+
+def complete_reaction() -> Column:
+    """Whether a like or follow names both a user and a question, as its table requires."""
+    return F.col("user_id").isNotNull() & F.col("question_id").isNotNull()
+
+
+def insert_reactions(table: DataFrame, reactions: DataFrame, kind: str) -> DataFrame:
+    """The table that reactions of ``kind`` belong to, with these appended in event id order."""
+    wanted = reactions.filter((F.col("kind") == kind) & complete_reaction())
+    return bulk_insert(table, distinct_requests(wanted, "event_id"), ["event_id"], REACTION_TABLES[kind])[1]
+
+
 # Submissions ----------------------------------------------------------------
 
 
@@ -265,13 +303,13 @@ class WrittenBatch:
     report: str | None = None
 
 
-def _write(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str) -> None:
     # Overwrite makes a re-run replace its own earlier output; the target is
     # always a location of this job's own, never one of its inputs.
     df.write.mode("overwrite").parquet(path)
 
 
-def _refuse_inputs(written: Sequence[str], inputs: Sequence[str]) -> None:
+def refuse_inputs(written: Sequence[str], inputs: Sequence[str]) -> None:
     """Stop before a written folder is, holds or lies in something that the job reads."""
 
     def parts(path: str) -> list[str]:
@@ -287,20 +325,20 @@ def _refuse_inputs(written: Sequence[str], inputs: Sequence[str]) -> None:
 
 def user_saves_job(users: DataFrame, saves: DataFrame, out: str, inputs: Sequence[str] = ()) -> WrittenBatch:
     """Write the users table after a save batch, and the update requests that were ignored."""
-    _refuse_inputs([f"{out}/users", f"{out}/ignored_updates"], inputs)
-    _write(apply_user_saves(users, saves), f"{out}/users")
-    _write(ignored_updates(users, saves), f"{out}/ignored_updates")
+    refuse_inputs([f"{out}/users", f"{out}/ignored_updates"], inputs)
+    write_table(apply_user_saves(users, saves), f"{out}/users")
+    write_table(ignored_updates(users, saves), f"{out}/ignored_updates")
     return WrittenBatch(table=f"{out}/users", report=f"{out}/ignored_updates")
 
 
 def user_inserts_job(users: DataFrame, saves: DataFrame, out: str, inputs: Sequence[str] = ()) -> WrittenBatch:
     """Write the users table with the new users of a save batch, and these rows on their own."""
-    _refuse_inputs([f"{out}/users", f"{out}/new_users"], inputs)
+    refuse_inputs([f"{out}/users", f"{out}/new_users"], inputs)
     new_rows = save_insert_users(users, saves)
-    _write(new_rows, f"{out}/new_users")
+    write_table(new_rows, f"{out}/new_users")
     new_rows = users.sparkSession.read.schema(new_rows.schema).parquet(f"{out}/new_users")
     columns = SCHEMAS[USERS].names
-    _write(users.select(*columns).unionByName(new_rows.select(*columns)), f"{out}/users")
+    write_table(users.select(*columns).unionByName(new_rows.select(*columns)), f"{out}/users")
     return WrittenBatch(table=f"{out}/users", report=f"{out}/new_users")
 
 
@@ -308,11 +346,11 @@ def _write_submissions(
     table: DataFrame, new_rows: DataFrame, outcomes: DataFrame, submissions: DataFrame, reason: str, name: str, out: str
 ) -> WrittenBatch:
     """Write a table with its accepted rows, the rejected submissions as they came, and all outcomes."""
-    _write(table.select(*new_rows.columns).unionByName(new_rows), f"{out}/{name}")
+    write_table(table.select(*new_rows.columns).unionByName(new_rows), f"{out}/{name}")
     rejected = outcomes.filter("NOT accepted").select("submission_id")
     returned = distinct_requests(submissions, "submission_id").join(rejected, "submission_id", "left_semi")
-    _write(returned.withColumn("reason", F.lit(reason)), f"{out}/quarantine")
-    _write(outcomes, f"{out}/outcomes")
+    write_table(returned.withColumn("reason", F.lit(reason)), f"{out}/quarantine")
+    write_table(outcomes, f"{out}/outcomes")
     return WrittenBatch(table=f"{out}/{name}", quarantine=f"{out}/quarantine", report=f"{out}/outcomes")
 
 
@@ -324,7 +362,7 @@ def question_submissions_job(
     The table is a new version beside the old one. Running the same batch on the
     same old version again gives the same ids and replaces the output.
     """
-    _refuse_inputs([f"{out}/{part}" for part in ("questions", "quarantine", "outcomes")], inputs)
+    refuse_inputs([f"{out}/{part}" for part in ("questions", "quarantine", "outcomes")], inputs)
     outcomes = import_question_submissions(users, questions, submissions).checkpoint(eager=True)
     accepted = outcomes.filter("accepted").select(F.col("question_id").alias("id"), "title", "body", "author_id")
     return _write_submissions(questions, accepted, outcomes, submissions, "author_not_found", "questions", out)
@@ -339,9 +377,67 @@ def reply_submissions_job(
     inputs: Sequence[str] = (),
 ) -> WrittenBatch:
     """Write the replies table with a batch's accepted replies, and quarantine the others."""
-    _refuse_inputs([f"{out}/{part}" for part in ("replies", "quarantine", "outcomes")], inputs)
+    refuse_inputs([f"{out}/{part}" for part in ("replies", "quarantine", "outcomes")], inputs)
     outcomes = import_reply_submissions(users, questions, replies, submissions).checkpoint(eager=True)
     accepted = outcomes.filter("accepted").select(
         F.col("reply_id").alias("id"), "question_id", "parent_reply_id", "user_id", "body"
     )
     return _write_submissions(replies, accepted, outcomes, submissions, "question_or_author_not_found", "replies", out)
+
+
+def question_saves_job(questions: DataFrame, saves: DataFrame, out: str, inputs: Sequence[str] = ()) -> WrittenBatch:
+    """Write the questions table after a save batch, and quarantine requests without an author."""
+    refuse_inputs([f"{out}/questions", f"{out}/quarantine"], inputs)
+    write_table(apply_question_saves(questions, saves), f"{out}/questions")
+    rejected = distinct_requests(saves.filter(F.col("author_id").isNull()), "request_id")
+    write_table(rejected.withColumn("reason", F.lit("no_author")), f"{out}/quarantine")
+    return WrittenBatch(table=f"{out}/questions", quarantine=f"{out}/quarantine")
+
+
+def reactions_job(
+    likes: DataFrame, follows: DataFrame, reactions: DataFrame, out: str, inputs: Sequence[str] = ()
+) -> dict[str, WrittenBatch]:
+    """Write the likes and follows tables with new reactions, and quarantine incomplete ones.
+
+    Reactions of another kind are left out. The result names the output of each table.
+    """
+    refuse_inputs([f"{out}/{part}" for part in (LIKES, FOLLOWS, "quarantine")], inputs)
+    tables = {LIKES: likes, FOLLOWS: follows}
+    for kind, name in REACTION_TABLES.items():
+        write_table(insert_reactions(tables[name], reactions, kind), f"{out}/{name}")
+    rejected = reactions.filter(F.col("kind").isin(*REACTION_TABLES) & ~complete_reaction())
+    write_table(distinct_requests(rejected, "event_id").withColumn("reason", F.lit("no_user_or_question")), f"{out}/quarantine")
+    return {name: WrittenBatch(table=f"{out}/{name}", quarantine=f"{out}/quarantine") for name in tables}
+
+
+def forum_batches_job(
+    forum: Forum, batches: dict[str, DataFrame], out: str, inputs: Sequence[str] = ()
+) -> dict[str, str]:
+    """Apply all waiting batches in turn and write the five tables; gives where each one lies.
+
+    User saves come first, then question saves, question submissions, reply
+    submissions and reactions, each on what the steps before wrote. Every step has
+    its own folder in ``out``, with its quarantine. The given tables stay as they
+    are, so that running it again starts from them and replaces what a stopped run left.
+    """
+    refuse_inputs([out], inputs)
+
+    def stored(written: WrittenBatch, name: str) -> DataFrame:
+        return forum.users.sparkSession.read.schema(SCHEMAS[name]).parquet(written.table)
+
+    saved_users = user_saves_job(forum.users, batches[USER_SAVES], f"{out}/{USER_SAVES}")
+    users = stored(saved_users, USERS)
+    saved_questions = question_saves_job(forum.questions, batches[QUESTION_SAVES], f"{out}/{QUESTION_SAVES}")
+    asked = question_submissions_job(
+        users, stored(saved_questions, QUESTIONS), batches[QUESTION_SUBMISSIONS], f"{out}/{QUESTION_SUBMISSIONS}"
+    )
+    answered = reply_submissions_job(
+        users, stored(asked, QUESTIONS), forum.replies, batches[REPLY_SUBMISSIONS], f"{out}/{REPLY_SUBMISSIONS}"
+    )
+    reacted = reactions_job(forum.likes, forum.follows, batches[REACTIONS], f"{out}/{REACTIONS}")
+    return {
+        USERS: saved_users.table,
+        QUESTIONS: asked.table,
+        REPLIES: answered.table,
+        **{name: written.table for name, written in reacted.items()},
+    }

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import checks, filters, metrics, relations
-from agora.schema import USER_SAVES
-from agora.sources.tables import read_batch, read_forum, scan_all as scan_table, table_path
+from agora.operators import answerers, checks, filters, metrics, relations, titles, trends
+from agora.schema import QUESTION_SUBMISSIONS, REACTIONS, USER_SAVES
+from agora.sources.tables import read_batch, read_forum, scan_forum, table_path
 
 SAMPLE_FNAME = "Kavrin"
 SAMPLE_LNAME = "Tolmaray"
@@ -28,8 +28,8 @@ def _saves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Every question, all columns in schema order."""
-    return scan_table(read_forum(spark, folder), "questions")
+    """Every row of the five tables."""
+    return scan_forum(read_forum(spark, folder))
 
 
 def find_by_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,3 +287,21 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_forum_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return checks.validate_forum_integrity(read_forum(spark, folder))
+
+
+# Trends and suggestions -------------------------------------------------------
+
+
+def trending_questions(spark: SparkSession, folder: str) -> DataFrame:
+    reactions = read_batch(spark, table_path(folder, REACTIONS), REACTIONS)
+    return trends.trending_questions(read_forum(spark, folder).questions, reactions, n=TOP)
+
+
+def suggest_existing_questions(spark: SparkSession, folder: str) -> DataFrame:
+    submissions = read_batch(spark, table_path(folder, QUESTION_SUBMISSIONS), QUESTION_SUBMISSIONS)
+    return titles.suggest_existing_questions(read_forum(spark, folder).questions, submissions)
+
+
+def rank_answerers(spark: SparkSession, folder: str) -> DataFrame:
+    f = read_forum(spark, folder)
+    return answerers.rank_answerers(f.users, f.questions, f.replies)

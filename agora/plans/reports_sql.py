@@ -6,7 +6,14 @@ before joining) checks that rewrite. They run on any SQL engine that has the
 forum tables as views under their own names, such as DuckDB.
 """
 
-SCAN_ALL = "SELECT id, title, body, author_id FROM questions"
+SCAN_ALL = """
+SELECT 'users' AS table_name, id, fname, lname, NULL AS title, NULL AS body, NULL AS author_id,
+       NULL AS user_id, NULL AS question_id, NULL AS parent_reply_id FROM users
+UNION ALL SELECT 'questions', id, NULL, NULL, title, body, author_id, NULL, NULL, NULL FROM questions
+UNION ALL SELECT 'question_follows', id, NULL, NULL, NULL, NULL, NULL, user_id, question_id, NULL FROM question_follows
+UNION ALL SELECT 'replies', id, NULL, NULL, NULL, body, NULL, user_id, question_id, parent_reply_id FROM replies
+UNION ALL SELECT 'question_likes', id, NULL, NULL, NULL, NULL, NULL, user_id, question_id, NULL FROM question_likes
+"""
 
 FIND_BY_ID = "SELECT id, title, body, author_id FROM questions WHERE id = 1"
 
@@ -371,3 +378,48 @@ SELECT u.id AS user_id,
        (SELECT COUNT(*) FROM pairs x WHERE x.answered = u.id) AS answered_by_users
 FROM users u
 """
+
+TRENDING_QUESTIONS = """
+WITH likes AS (
+  SELECT DISTINCT event_id, question_id, CAST(occurred_at AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM reactions
+  WHERE kind = 'like' AND user_id IS NOT NULL AND question_id IN (SELECT id FROM questions)
+),
+days AS (SELECT CAST(UNNEST(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM likes),
+sums AS (
+  SELECT d.day, l.question_id, COUNT(*) AS num_likes
+  FROM days d JOIN likes l ON l.day BETWEEN d.day - 6 AND d.day
+  GROUP BY d.day, l.question_id
+),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY num_likes DESC, question_id) AS rank FROM sums)
+SELECT r.day, CAST(r.rank AS INTEGER) AS rank, r.question_id, q.title, r.num_likes
+FROM ranked r JOIN questions q ON q.id = r.question_id
+WHERE r.rank <= 10
+"""
+
+SUGGEST_EXISTING_QUESTIONS = r"""
+WITH known AS (
+  SELECT words, MIN(id) AS question_id FROM (
+    SELECT id, list_sort(list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{Nd}]+'))) AS words FROM questions
+  ) q WHERE len(words) > 0 GROUP BY words
+),
+asked AS (
+  SELECT DISTINCT submission_id, list_sort(list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{Nd}]+'))) AS words
+  FROM question_submissions
+),
+pairs AS (
+  SELECT submission_id, question_id,
+         len(list_intersect(a.words, k.words)) AS both_have, len(a.words) + len(k.words) AS together
+  FROM asked a JOIN known k ON len(list_intersect(a.words, k.words)) > 0
+),
+ranked AS (
+  SELECT submission_id, question_id, both_have / (together - both_have) AS similarity,
+         ROW_NUMBER() OVER (
+           PARTITION BY submission_id ORDER BY both_have / (together - both_have) DESC, question_id
+         ) AS rank
+  FROM pairs WHERE 5 * both_have >= 3 * (together - both_have)
+)
+SELECT submission_id, CAST(rank AS INTEGER) AS rank, question_id, title, similarity
+FROM ranked JOIN questions ON id = question_id
+WHERE rank <= 5
+"""

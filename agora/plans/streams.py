@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.schema import FOLLOWS, LIKES, QUESTION_SUBMISSIONS, USER_SAVES
+from agora.schema import FOLLOWS, LIKES, QUESTION_SUBMISSIONS, REACTIONS, USER_SAVES
 from agora.session import scratch_path
 from agora.sources.tables import read_forum
 from agora.streaming import jobs
@@ -62,3 +62,9 @@ def streaming_question_submissions(spark: SparkSession, folder: str) -> DataFram
     f = read_forum(spark, folder)
     jobs.streaming_question_submissions(spark, _arriving(spark, folder, QUESTION_SUBMISSIONS), f.users, paths)
     return jobs.current_submission_outcomes(spark, f.questions, paths.output)
+
+
+def streaming_daily_reactions(spark: SparkSession, folder: str) -> DataFrame:
+    paths = _paths(spark, "daily-reactions")
+    jobs.streaming_daily_reactions(_arriving(spark, folder, REACTIONS), paths)
+    return jobs.current_daily_reactions(spark, paths.output)

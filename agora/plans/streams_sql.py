@@ -32,3 +32,11 @@ FROM (
 STREAMING_USER_SAVES = APPLY_USER_SAVES
 
 STREAMING_QUESTION_SUBMISSIONS = IMPORT_QUESTION_SUBMISSIONS
+
+STREAMING_DAILY_REACTIONS = """
+SELECT CAST(occurred_at AT TIME ZONE 'UTC' AS DATE) AS day, question_id,
+       COUNT(*) FILTER (kind = 'like') AS num_likes, COUNT(*) FILTER (kind = 'follow') AS num_follows
+FROM (SELECT DISTINCT * FROM reactions) r
+WHERE kind IN ('like', 'follow') AND user_id IS NOT NULL AND question_id IS NOT NULL
+GROUP BY ALL
+"""

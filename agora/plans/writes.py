@@ -9,11 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import metrics, writes
-from agora.schema import FORUM_TABLES, LIKES, FOLLOWS, QUESTION_SUBMISSIONS, REPLY_SUBMISSIONS, SCHEMAS, USER_SAVES
+from agora.operators import metrics, titles, writes
+from agora.schema import (
+    BATCH_SCHEMAS,
+    FOLLOWS,
+    FORUM_TABLES,
+    LIKES,
+    QUESTION_SAVES,
+    QUESTION_SUBMISSIONS,
+    QUESTIONS,
+    REACTIONS,
+    REPLY_SUBMISSIONS,
+    SCHEMAS,
+    USER_SAVES,
+    Forum,
+)
 from agora.session import scratch_path
 from agora.sources.loader import load_forum_tables as load_tables
-from agora.sources.tables import read_batch, read_forum, table_path
+from agora.sources.tables import read_batch, read_forum, read_table, scan_forum, table_path
 
 
 # Catalog database that holds the loaded forum tables.
@@ -74,6 +87,42 @@ def import_reply_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(written.report)
 
 
+def apply_question_saves(spark: SparkSession, folder: str) -> DataFrame:
+    saves = _batch(spark, folder, QUESTION_SAVES)
+    out = scratch_path(spark, "question-saves")
+    written = writes.question_saves_job(read_forum(spark, folder).questions, saves, out, inputs=[folder])
+    return read_table(spark, written.table, QUESTIONS)
+
+
+def insert_reactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Both reaction tables after the waiting likes and follows."""
+    f = read_forum(spark, folder)
+    out = scratch_path(spark, "reactions")
+    written = writes.reactions_job(f.likes, f.follows, _batch(spark, folder, REACTIONS), out, inputs=[folder])
+    likes, follows = (
+        read_table(spark, written[name].table, name).select(F.lit(name).alias("table_name"), "id", "user_id", "question_id")
+        for name in (LIKES, FOLLOWS)
+    )
+    return likes.union(follows)
+
+
+def import_forum_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the five tables after all waiting batches."""
+    batches = {name: _batch(spark, folder, name) for name in BATCH_SCHEMAS}
+    out = scratch_path(spark, "forum-batches")
+    written = writes.forum_batches_job(read_forum(spark, folder), batches, out, inputs=[folder])
+    return scan_forum(Forum.from_tables({name: read_table(spark, path, name) for name, path in written.items()}))
+
+
+def merge_duplicate_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The questions that are left, with what was folded into them and what they now have."""
+    f = read_forum(spark, folder)
+    written = titles.merge_questions_job(f, scratch_path(spark, "merged-questions"), inputs=[folder])
+    merged = spark.read.parquet(written.pop("merged_questions"))
+    after = {name: read_table(spark, path, name) for name, path in written.items()}
+    return titles.merged_question_counts(Forum.from_tables({"users": f.users, **after}), merged)
+
+
 def _dedupe(spark: SparkSession, folder: str, name: str) -> DataFrame:
     edges = read_forum(spark, folder).table(name)
     out = scratch_path(spark, f"dedupe-{name}")

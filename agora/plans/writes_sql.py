@@ -35,6 +35,23 @@ UNION ALL
 SELECT id, fname, lname FROM ({SAVE_INSERT_USERS}) inserted
 """
 
+APPLY_QUESTION_SAVES = """
+WITH s AS (SELECT DISTINCT * FROM question_saves WHERE author_id IS NOT NULL),
+win AS (
+  SELECT * FROM s WHERE question_id IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY question_id ORDER BY requested_at DESC, request_id DESC) = 1
+)
+SELECT q.id,
+       CASE WHEN w.question_id IS NULL THEN q.title ELSE w.title END AS title,
+       CASE WHEN w.question_id IS NULL THEN q.body ELSE w.body END AS body,
+       COALESCE(w.author_id, q.author_id) AS author_id
+FROM questions q LEFT JOIN win w ON w.question_id = q.id
+UNION ALL
+SELECT CAST((SELECT COALESCE(MAX(id), 0) FROM questions) + ROW_NUMBER() OVER (ORDER BY request_id) AS BIGINT),
+       title, body, author_id
+FROM s WHERE question_id IS NULL
+"""
+
 IMPORT_QUESTION_SUBMISSIONS = """
 WITH s AS (SELECT DISTINCT submission_id, author_fname, title, body, submitted_at FROM question_submissions),
 a AS (SELECT fname, MIN(id) AS author_id FROM users WHERE fname IS NOT NULL GROUP BY fname),
@@ -96,3 +113,61 @@ LOAD_FORUM_TABLES = "\nUNION ALL\n".join(
 DEDUPE_LIKES = "SELECT MIN(id) AS id, user_id, question_id FROM question_likes GROUP BY user_id, question_id"
 
 DEDUPE_FOLLOWS = "SELECT MIN(id) AS id, user_id, question_id FROM question_follows GROUP BY user_id, question_id"
+
+
+def _with_reactions(kind: str, table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, id, user_id, question_id FROM {table}
+UNION ALL
+SELECT '{table}', CAST((SELECT COALESCE(MAX(id), 0) FROM {table}) + ROW_NUMBER() OVER (ORDER BY event_id) AS BIGINT),
+       user_id, question_id
+FROM (SELECT DISTINCT * FROM reactions) r
+WHERE kind = '{kind}' AND user_id IS NOT NULL AND question_id IS NOT NULL
+"""
+
+
+INSERT_REACTIONS = f"""
+SELECT * FROM ({_with_reactions("like", "question_likes")}) likes
+UNION ALL
+SELECT * FROM ({_with_reactions("follow", "question_follows")}) follows
+"""
+
+# Each step reads what the steps before it left, under the tables' own names.
+IMPORT_FORUM_BATCHES = f"""
+WITH new_users AS ({APPLY_USER_SAVES}),
+saved_questions AS ({APPLY_QUESTION_SAVES}),
+new_questions AS (
+  WITH users AS (SELECT * FROM new_users), questions AS (SELECT * FROM saved_questions)
+  SELECT id, title, body, author_id FROM questions
+  UNION ALL
+  SELECT question_id, title, body, author_id FROM ({IMPORT_QUESTION_SUBMISSIONS}) asked WHERE accepted
+),
+new_replies AS (
+  WITH users AS (SELECT * FROM new_users), questions AS (SELECT * FROM new_questions)
+  SELECT id, question_id, parent_reply_id, user_id, body FROM replies
+  UNION ALL
+  SELECT reply_id, question_id, parent_reply_id, user_id, body FROM ({IMPORT_REPLY_SUBMISSIONS}) answered WHERE accepted
+)
+SELECT 'users' AS table_name, id, fname, lname, NULL AS title, NULL AS body, NULL AS author_id,
+       NULL AS user_id, NULL AS question_id, NULL AS parent_reply_id FROM new_users
+UNION ALL SELECT 'questions', id, NULL, NULL, title, body, author_id, NULL, NULL, NULL FROM new_questions
+UNION ALL SELECT 'replies', id, NULL, NULL, NULL, body, NULL, user_id, question_id, parent_reply_id FROM new_replies
+UNION ALL SELECT table_name, id, NULL, NULL, NULL, NULL, NULL, user_id, question_id, NULL FROM ({INSERT_REACTIONS}) reacted
+"""
+
+MERGE_DUPLICATE_QUESTIONS = r"""
+WITH titled AS (
+  SELECT id, title, CASE WHEN trim(title, E' \t\r\n') <> '' THEN lower(trim(title, E' \t\r\n')) ELSE CAST(id AS VARCHAR) || E'\n' END AS same
+  FROM questions
+),
+kept AS (SELECT id, title, MIN(id) OVER (PARTITION BY same) AS into_id FROM titled)
+SELECT k.into_id AS question_id, MAX(k.title) FILTER (k.id = k.into_id) AS title, COUNT(*) - 1 AS num_merged,
+       CAST(COALESCE(SUM(r.n), 0) AS BIGINT) AS num_replies,
+       CAST(COALESCE(SUM(f.n), 0) AS BIGINT) AS num_follows,
+       CAST(COALESCE(SUM(l.n), 0) AS BIGINT) AS num_likes
+FROM kept k
+LEFT JOIN (SELECT question_id, COUNT(*) AS n FROM replies GROUP BY 1) r ON r.question_id = k.id
+LEFT JOIN (SELECT question_id, COUNT(*) AS n FROM question_follows GROUP BY 1) f ON f.question_id = k.id
+LEFT JOIN (SELECT question_id, COUNT(*) AS n FROM question_likes GROUP BY 1) l ON l.question_id = k.id
+GROUP BY k.into_id
+"""

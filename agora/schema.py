@@ -48,8 +48,10 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Raw write batches received by the load and save jobs.
 USER_SAVES = "user_saves"
+QUESTION_SAVES = "question_saves"
 QUESTION_SUBMISSIONS = "question_submissions"
 REPLY_SUBMISSIONS = "reply_submissions"
+REACTIONS = "reactions"
 
 BATCH_SCHEMAS: dict[str, T.StructType] = {
     USER_SAVES: _struct(
@@ -59,6 +61,14 @@ BATCH_SCHEMAS: dict[str, T.StructType] = {
         ("lname", T.StringType()),
         ("requested_at", T.TimestampType()),
     ),
+    QUESTION_SAVES: _struct(
+        ("request_id", T.LongType()),
+        ("question_id", T.LongType()),
+        ("title", T.StringType()),
+        ("body", T.StringType()),
+        ("author_id", T.LongType()),
+        ("requested_at", T.TimestampType()),
+    ),
     QUESTION_SUBMISSIONS: _struct(
         ("submission_id", T.LongType()),
         ("author_fname", T.StringType()),
@@ -74,8 +84,18 @@ BATCH_SCHEMAS: dict[str, T.StructType] = {
         ("body", T.StringType()),
         ("submitted_at", T.TimestampType()),
     ),
+    REACTIONS: _struct(
+        ("event_id", T.LongType()),
+        ("kind", T.StringType()),
+        ("user_id", T.LongType()),
+        ("question_id", T.LongType()),
+        ("occurred_at", T.TimestampType()),
+    ),
 }
 
+# Which table a reaction of each kind is stored in.
+REACTION_TABLES = {"like": LIKES, "follow": FOLLOWS}
+
 # Columns declared NOT NULL besides the primary key.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     USERS: (),

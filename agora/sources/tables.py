@@ -6,7 +6,10 @@ projection reaches the Parquet scan as a pruned ``ReadSchema``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agora.schema import BATCH_SCHEMAS, FORUM_TABLES, SCHEMAS, Forum
 
@@ -38,6 +41,14 @@ def scan_all(forum: Forum, name: str) -> DataFrame:
     return forum.table(name).select(*SCHEMAS[name].names)
 
 
+def scan_forum(forum: Forum) -> DataFrame:
+    """Every row of all five tables: ``table_name`` and the columns of each, null where a table lacks one."""
+    columns = list(dict.fromkeys(c for name in FORUM_TABLES for c in SCHEMAS[name].names))
+    tables = [scan_all(forum, name).withColumn("table_name", F.lit(name)) for name in FORUM_TABLES]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return rows.select("table_name", *columns)
+
+
 def _qualified(database: str | None, name: str) -> str:
     return f"`{database}`.`{name}`" if database else f"`{name}`"
 

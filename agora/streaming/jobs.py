@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from agora.functions.days import utc_day
 from agora.functions.ordering import number_rows, top_n
-from agora.operators.writes import largest_id, lookup_first
+from agora.operators.writes import complete_reaction, largest_id, lookup_first
 from agora.schema import BATCH_SCHEMAS, SCHEMAS
 
 
@@ -133,6 +134,33 @@ def streaming_follow_counts(follows: DataFrame, paths: StreamPaths, until_done:
     return running_counts(follows, "question_id", "num_follows", paths, until_done)
 
 
+def streaming_daily_reactions(reactions: DataFrame, paths: StreamPaths, until_done: bool = True) -> StreamingQuery:
+    """Keep likes and follows per UTC day and question while reactions arrive.
+
+    The state store remembers every event id, so a copy is dropped however late it
+    comes; a late reaction counts for the day on which it occurred.
+    """
+    counted = reactions.filter(F.col("kind").isin("like", "follow") & complete_reaction()).dropDuplicates(["event_id"])
+    counts = counted.groupBy(utc_day("occurred_at").alias("day"), "question_id").agg(
+        F.count_if(F.col("kind") == "like").alias("num_likes"), F.count_if(F.col("kind") == "follow").alias("num_follows")
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(f"{paths.output}/changes", batch_id))
+
+    builder = counts.writeStream.outputMode("update").foreachBatch(publish)
+    return _run(builder, paths, until_done, f"daily-reactions-{abs(hash(paths.output))}")
+
+
+def current_daily_reactions(spark: SparkSession, output: str) -> DataFrame:
+    """The latest published counts; they only grow, so the latest are the largest."""
+    schema = "day date, question_id bigint, num_likes bigint, num_follows bigint"
+    changes = _published(spark, f"{output}/changes", schema)
+    return changes.groupBy("day", "question_id").agg(
+        F.max("num_likes").alias("num_likes"), F.max("num_follows").alias("num_follows")
+    )
+
+
 # Leaderboard ----------------------------------------------------------------
 
 

@@ -18,6 +18,8 @@ FORUM_AND_BATCHES = (
     "user_saves",
     "question_submissions",
     "reply_submissions",
+    "question_saves",
+    "reactions",
 )
 
 
