@@ -10,59 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviations: 1% per hot question; 0.5%
-# overall, which keeps a 2% error more than four deviations away.
-PER_KEY_RSD = 0.01
+# HyperLogLog++ relative standard deviation: a 2% error is four deviations away.
 OVERALL_RSD = 0.005
-# A question holding at least this share of all like rows is "hot" and is
-# sketched; there can be at most 1 / HOT_SHARE such questions.
-HOT_SHARE = 1e-4
-# Below this estimate a hot question's count is recomputed exactly; it sits
-# far above where a 1% sketch could misplace a true count of 100.
-EXACT_BELOW = 200
 # Rank accuracy of percentile_approx: rank error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10000
 
 
-def _exact_distinct(likes: DataFrame) -> DataFrame:
-    # Two partial aggregations: pairs collapse map-side, then one count per question.
-    return (
-        likes.select("question_id", "user_id")
-        .distinct()
-        .groupBy("question_id")
-        .agg(F.count("user_id").alias("distinct_likers"))
-    )
-
-
 def approx_distinct_likers(likes: DataFrame) -> DataFrame:
-    """``(question_id, distinct_likers)``: exact for the long tail, sketched for hot questions.
+    """``(question_id, distinct_likers)``, with no error at any size.
 
-    A Spark HyperLogLog buffer is about 12 KB at 1% error, far more than the
-    handful of rows most questions have in a task, so sketching every
-    question would move more bytes than the rows themselves. Only questions
-    holding at least ``HOT_SHARE`` of all rows are sketched; there are at most
-    ``1 / HOT_SHARE`` of them, so their ids can be broadcast. Every other
-    question is counted exactly. A hot question whose estimate is small
-    (heavily repeated likes) is counted exactly too, so counts up to 100 are
-    always exact.
+    Repeated likes collapse in each task, and what is shuffled is spread by user and
+    question, so a very popular question is no burden. A sketch for each question
+    would be larger than the few likes that most questions have.
     """
-    rows = likes.groupBy("question_id").agg(F.count(F.lit(1)).alias("__rows"))
-    total = likes.count()
-    hot = rows.filter(F.col("__rows") >= F.lit(HOT_SHARE * total)).select("question_id")
-    tail = _exact_distinct(likes.join(F.broadcast(hot), "question_id", "left_anti"))
-    sketched = (
-        likes.join(F.broadcast(hot), "question_id", "left_semi")
-        .groupBy("question_id")
-        .agg(F.approx_count_distinct("user_id", PER_KEY_RSD).alias("__estimate"))
-    )
-    small = sketched.filter(F.col("__estimate") < EXACT_BELOW).select("question_id")
-    recount = _exact_distinct(likes.join(F.broadcast(small), "question_id", "left_semi"))
-    head = sketched.join(recount, "question_id", "left").select(
-        "question_id", F.coalesce("distinct_likers", "__estimate").alias("distinct_likers")
-    )
-    return tail.unionByName(head).select(
-        "question_id", F.col("distinct_likers").cast("bigint").alias("distinct_likers")
-    )
+    pairs = likes.select("question_id", "user_id").distinct()
+    return pairs.groupBy("question_id").agg(F.count("user_id").alias("distinct_likers"))
 
 
 def approx_most_liked(likes: DataFrame, share: float = 0.01) -> DataFrame:

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from agora.functions.ordering import top_n
 
-SEED_QUESTIONS = 20
+#: How many of the most-liked questions are counted against all others first.
+LEADING = 3
+#: How many questions of one user a task pairs with the user's others.
+BLOCK = 500
 
 
 def distinct_likers(likes: DataFrame) -> DataFrame:
@@ -23,37 +26,38 @@ def distinct_likers(likes: DataFrame) -> DataFrame:
 
 
 def _pair_counts(liked: DataFrame) -> DataFrame:
-    left = liked.select("user_id", F.col("question_id").alias("q1"))
-    right = liked.select("user_id", F.col("question_id").alias("q2"))
-    return (
-        left.join(right, "user_id", "inner")
-        .filter(F.col("q1") < F.col("q2"))
-        .groupBy("q1", "q2")
-        .agg(F.count(F.lit(1)).alias("co_likers"))
-    )
+    """Common likers of every two questions; a very active user is split into blocks."""
+    per_user = liked.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    rows = liked.join(per_user, "user_id").checkpoint()
+    left = rows.select("user_id", F.col("question_id").alias("q1"), F.pmod(F.hash("question_id"), "blocks").alias("block"))
+    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    right = rows.select("user_id", F.col("question_id").alias("q2"), blocks.alias("block"))
+    pairs = left.join(right, ["user_id", "block"]).filter("q1 < q2")
+    return pairs.groupBy("q1", "q2").agg(F.count(F.lit(1)).alias("co_likers"))
+
+
+def _nth_best(liked: DataFrame, popularity: DataFrame, n: int) -> int:
+    """A count that the ``n``-th best pair reaches: the ``n``-th best of the leading questions with any other."""
+    leading = popularity.orderBy(F.col("likers").desc(), "question_id").limit(LEADING).select("question_id")
+    # At most LEADING rows, so broadcasting them is safe.
+    theirs = liked.join(F.broadcast(leading), "question_id").select("user_id", F.col("question_id").alias("leading"))
+    counts = theirs.join(liked, "user_id").filter("leading != question_id").groupBy("leading", "question_id").count()
+    pairs = counts.select(F.least("leading", "question_id"), F.greatest("leading", "question_id"), "count").distinct()
+    best = pairs.orderBy(F.desc("count")).limit(n).agg(F.count(F.lit(1)).alias("pairs"), F.min("count").alias("least")).first()
+    return best["least"] if n and best["pairs"] == n else 1
 
 
 def co_liked_question_pairs(likes: DataFrame, n: int = 100) -> DataFrame:
     """``(rank, q1, q2, co_likers)``: the ``n`` question pairs with the most common likers.
 
-    A pair's common likers never exceed either question's own likers. Exact
-    counts for the pairs among the most-liked questions give a lower bound on
-    the n-th best count, so only questions with at least that many likers can
-    appear, and only those are paired. Ties go to the lower ``q1``, then ``q2``.
+    A pair's common likers never exceed either question's own likers. Counting the
+    few most-liked questions against all others, which takes no more than a few rows
+    for each like, gives a lower bound on the n-th best count. Only questions with at
+    least that many likers are paired. Ties go to the lower ``q1``, then ``q2``.
     """
-    liked = distinct_likers(likes)
+    liked = distinct_likers(likes).checkpoint()
     popularity = liked.groupBy("question_id").agg(F.count(F.lit(1)).alias("likers"))
-    seeds = popularity.orderBy(F.col("likers").desc(), F.col("question_id")).limit(SEED_QUESTIONS)
-    # The seed set holds at most SEED_QUESTIONS rows, so broadcasting it is safe.
-    seeded = liked.join(F.broadcast(seeds.select("question_id")), "question_id", "left_semi")
-    seed_counts = _pair_counts(seeded)
-    nth = seed_counts.orderBy(F.col("co_likers").desc()).limit(n).agg(
-        F.count(F.lit(1)).alias("pairs"), F.min("co_likers").alias("floor")
-    ).first()
-    floor = int(nth["floor"]) if nth["pairs"] >= n and nth["floor"] is not None else 1
-    relevant = popularity.filter(F.col("likers") >= floor).select("question_id")
-    candidates = _pair_counts(liked.join(relevant, "question_id", "left_semi")).filter(
-        F.col("co_likers") >= floor
-    )
-    ranked = top_n(candidates, [F.col("co_likers").desc(), F.col("q1"), F.col("q2")], n)
-    return ranked.select("rank", "q1", "q2", F.col("co_likers").cast("bigint").alias("co_likers"))
+    floor = _nth_best(liked, popularity, n)
+    relevant = popularity.filter(F.col("likers") >= floor).select("question_id").checkpoint()
+    candidates = _pair_counts(liked.join(relevant, "question_id", "left_semi")).filter(F.col("co_likers") >= floor)
+    return top_n(candidates, [F.col("co_likers").desc(), F.col("q1"), F.col("q2")], n).select("rank", "q1", "q2", "co_likers")

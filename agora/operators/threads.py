@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.components import connected_components
 from agora.functions.ordering import number_rows
+from agora.operators.metrics import edge_counts
 
 
 def _settle(df: DataFrame) -> DataFrame:
@@ -112,32 +113,31 @@ def _resolve_roots(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 def reply_cycles(replies: DataFrame) -> DataFrame:
     """``(reply_id, cycle_length, cycle_id)`` for every reply lying on a loop.
 
-    Among replies whose walk never ends, jumping 2^j steps with 2^j at least
-    their number lands only on loop members and reaches every one of them;
-    carrying the smallest id seen along the way names each loop by its lowest
-    member. Replies that merely lead into a loop are not listed.
+    Replies whose walk never ends jump twice as far in every round and carry the
+    smallest id seen along the way. Once a round finds no smaller id and lands on
+    as many replies as the one before, these are the loop members, and the id is
+    the lowest of their loop; so the longest loop sets the number of rounds.
+    Replies that merely lead into a loop are not listed.
     """
     _, looping = _resolve_roots(replies)
     links = reply_links(replies).join(looping, "id", "left_semi")
-    size = links.count()
-    if size == 0:
-        return links.select(
-            F.col("id").alias("reply_id"),
-            F.lit(None).cast("int").alias("cycle_length"),
-            F.col("id").alias("cycle_id"),
-        ).limit(0)
     state = _settle(links.select("id", F.col("parent").alias("ptr"), F.col("parent").alias("low")))
-    span = 1
-    while span < size:
+    lower, landed, before = True, state.agg(F.count_distinct("ptr")).first()[0], 0
+    while lower or landed != before:
         target = state.select(
             F.col("id").alias("ptr"), F.col("ptr").alias("t_ptr"), F.col("low").alias("t_low")
         )
-        state = _settle(
+        moved = _settle(
             state.join(target, "ptr", "inner").select(
-                "id", F.col("t_ptr").alias("ptr"), F.least("low", "t_low").alias("low")
+                "id",
+                F.col("t_ptr").alias("ptr"),
+                F.least("low", "t_low").alias("low"),
+                (F.col("t_low") < F.col("low")).alias("lower"),
             )
         )
-        span *= 2
+        before = landed
+        lower, landed = moved.agg(F.coalesce(F.max("lower"), F.lit(False)), F.count_distinct("ptr")).first()
+        state = moved.drop("lower")
     members = state.select(F.col("ptr").alias("id")).distinct()
     on_loop = state.join(members, "id", "left_semi").select("id", F.col("low").alias("cycle_id"))
     lengths = on_loop.groupBy("cycle_id").agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
@@ -198,39 +198,10 @@ def reply_ancestor_pairs(replies: DataFrame) -> DataFrame:
     return pairs.select("reply_id", "ancestor_id", F.col("hops").cast("int").alias("hops"))
 
 
-def reply_descendant_counts(replies: DataFrame) -> DataFrame:
-    """``(reply_id, direct_children, descendants)`` for every reply.
+def _thread_steps(depths: DataFrame, replies: DataFrame) -> DataFrame:
+    """``(node, leave, w)``: for entering and for leaving each non-root reply, how many are still to be entered.
 
-    Descendants are the distinct replies that reach this one by walking
-    parent links; loop members count each other, never themselves.
-    """
-    ids = replies.select(F.col("id").alias("reply_id")).filter(F.col("reply_id").isNotNull())
-    children = replies.filter(F.col("parent_reply_id").isNotNull()).groupBy(
-        F.col("parent_reply_id").alias("reply_id")
-    ).agg(F.count(F.lit(1)).alias("direct_children"))
-    below = reply_ancestor_pairs(replies).groupBy(F.col("ancestor_id").alias("reply_id")).agg(
-        F.count(F.lit(1)).alias("descendants")
-    )
-    return (
-        ids.join(children, "reply_id", "left")
-        .join(below, "reply_id", "left")
-        .select(
-            "reply_id",
-            F.coalesce("direct_children", F.lit(0)).cast("bigint").alias("direct_children"),
-            F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants"),
-        )
-    )
-
-
-def reply_thread_order(replies: DataFrame) -> DataFrame:
-    """``(reply_id, root_id, depth, position)``: where each reply falls when its thread is read.
-
-    A thread is read depth-first from its root, which has position 0: every
-    reply is followed by its whole sub-thread before its next sibling, and
-    siblings come in ascending id order. Replies on or below a loop belong to
-    no thread and are not listed.
-
-    The reading of a thread is laid out as a linked list of steps, one
+    The depth-first reading of a thread is laid out as a linked list of steps, one
     entering and one leaving each non-root reply, and every step learns how
     many replies are still to be entered from it to the end of the list by
     pointer doubling (list ranking). That takes about log2 of the thread's
@@ -238,7 +209,6 @@ def reply_thread_order(replies: DataFrame) -> DataFrame:
     distributed sort, so a reply with a huge number of children is never
     handled by a single task.
     """
-    depths = reply_depths(replies).filter(F.col("depth").isNotNull())
     parents = reply_links(replies).select(F.col("id").alias("reply_id"), "parent")
     children = depths.filter(F.col("depth") > 0).join(parents, "reply_id", "inner").select(
         F.col("reply_id").alias("id"), "parent", "depth"
@@ -297,9 +267,55 @@ def reply_thread_order(replies: DataFrame) -> DataFrame:
         )
         finished_pieces.append(moved.filter(F.col("ptr_node").isNull()))
         active = moved.filter(F.col("ptr_node").isNotNull())
-    steps = reduce(lambda a, b: a.unionByName(b), finished_pieces)
+    return reduce(lambda a, b: a.unionByName(b), finished_pieces)
+
+
+def reply_descendant_counts(replies: DataFrame) -> DataFrame:
+    """``(reply_id, direct_children, descendants)`` for every reply.
+
+    Descendants are the distinct replies that reach this one by walking
+    parent links; loop members count each other, never themselves.
+
+    In a thread they are the replies entered between entering and leaving this one.
+    Only on and below loops, where there is no such order, are pairs built.
+    """
+    ids = replies.select(F.col("id").alias("reply_id")).filter(F.col("reply_id").isNotNull())
+    children = edge_counts(replies.filter(F.col("parent_reply_id").isNotNull()), "parent_reply_id", "direct_children")
+    depths = reply_depths(replies)
+    threads = depths.filter(F.col("depth").isNotNull())
+    looping = depths.filter(F.col("depth").isNull()).select(F.col("reply_id").alias("id"))
+    entered = F.sum(F.when(F.col("leave"), -F.col("w")).otherwise(F.col("w")))
+    below = reduce(
+        lambda a, b: a.union(b),
+        [
+            _thread_steps(threads, replies).groupBy(F.col("node").alias("reply_id")).agg((entered - 1).alias("descendants")),
+            threads.groupBy(F.col("root_id").alias("reply_id")).agg((F.count(F.lit(1)) - 1).alias("descendants")),
+            edge_counts(reply_ancestor_pairs(replies.join(looping, "id", "left_semi")), "ancestor_id", "descendants"),
+        ],
+    )
+    return (
+        ids.join(children.withColumnRenamed("parent_reply_id", "reply_id"), "reply_id", "left")
+        .join(below, "reply_id", "left")
+        .select(
+            "reply_id",
+            F.coalesce("direct_children", F.lit(0)).cast("bigint").alias("direct_children"),
+            F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants"),
+        )
+    )
+
+
+def reply_thread_order(replies: DataFrame) -> DataFrame:
+    """``(reply_id, root_id, depth, position)``: where each reply falls when its thread is read.
+
+    A thread is read depth-first from its root, which has position 0: every
+    reply is followed by its whole sub-thread before its next sibling, and
+    siblings come in ascending id order. Replies on or below a loop belong to
+    no thread and are not listed.
+    """
+    depths = reply_depths(replies).filter(F.col("depth").isNotNull())
+    steps = _thread_steps(depths, replies)
     to_enter = steps.filter(~F.col("leave")).select(F.col("node").alias("reply_id"), F.col("w").alias("__left"))
-    sizes = depths.groupBy("root_id").agg(F.count(F.lit(1)).alias("__size"))
+    sizes = depths.groupBy("root_id").agg(F.count(F.lit(1)).alias("__size")).checkpoint()
     return (
         depths.join(sizes, "root_id", "inner")
         .join(to_enter, "reply_id", "left")
@@ -355,7 +371,8 @@ def reply_user_edges(replies: DataFrame) -> DataFrame:
 def user_reply_components(replies: DataFrame) -> DataFrame:
     """``(user_id, component_id, component_size)`` for users linked by replying to each other."""
     labels = connected_components(reply_user_edges(replies))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    # Stored, so that the join can split the component that most users are in.
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return labels.join(sizes, "label", "inner").select(
         F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size"
     )
