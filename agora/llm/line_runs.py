@@ -115,7 +115,8 @@ def drop_repeated_runs(docs: DataFrame, doublings: int = 2) -> DataFrame:
     end up empty. Null texts stay null with 0 lines, rows without ``doc_id`` stay as
     they are, and repeated rows are treated alike. Needs a checkpoint folder.
     """
-    spans = later_copies(docs, doublings).withColumnRenamed("doc_id", "__doc").withColumnRenamed("version", "__version")
+    # Stored, so that the tasks that join texts hold no lists being gathered as well.
+    spans = later_copies(docs, doublings).checkpoint().withColumnRenamed("doc_id", "__doc").withColumnRenamed("version", "__version")
     joined = docs.withColumn("__own", F.xxhash64("text")).join(
         spans, (F.col("__doc") == F.col("doc_id")) & (F.col("__version") == F.col("__own")), "left"
     )
