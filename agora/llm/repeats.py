@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from agora.llm.words import Words, by_bytes, range_hashes, split_words
 
 #: Text bytes in a slice; a longer document has a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Slices of different partitions get ids this far apart.
 PARTITION_STEP = 1 << 33
 
