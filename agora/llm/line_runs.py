@@ -4,10 +4,14 @@ The corpus is read as one sequence of line ids for each document. A suffix array
 over all of them brings equal runs together: suffixes are sorted by their first
 line, then by the first two, then four, by pairing the rank of a suffix with that
 of the suffix which starts where the first one's known part ends. Suffixes of
-equal rank form a longest-common-prefix interval. Once the sorted depth reaches
-the shortest run worth deleting, the intervals hold every repeated run: a longer
-one shows as neighbouring suffixes that all share an interval with a copy, and
-their union is the maximal run. Sorting deeper would not change what is deleted.
+equal rank form a longest-common-prefix interval.
+
+A repeated run is worth deleting if it has enough lines or enough characters, so
+a long line goes alone and a short stock phrase stays. The intervals of every depth
+up to that number of lines are kept, and each run is found as the union of the
+shortest ones inside it that are enough by themselves: from any of its lines, either
+those that follow or those up to its end are. Sorting deeper would not change what
+is deleted.
 
 A rank belongs to a distinct pair, so pairs are counted before they are sorted and
 a line that a third of all documents share is one row there. Suffixes whose pair
@@ -30,36 +34,52 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def suffixes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, version, at, line, rank)``: a row for each line that has a character.
+    """``(doc_id, version, at, line, rank, chars)``: a row for each line that has a character.
 
     ``at`` counts these lines, ``line`` all lines of the text; ``rank`` orders the
-    lines by their content. ``version`` tells texts under one id apart.
+    lines by their content, ``chars`` is their length. ``version`` tells texts under
+    one id apart.
     """
     lines = F.transform(
         F.split("text", "\n"),
-        lambda line, i: F.struct(i.alias("line"), F.xxhash64(line).alias("rank"), (F.trim(line) != "").alias("filled")),
+        lambda line, i: F.struct(
+            i.alias("line"), F.xxhash64(line).alias("rank"), F.length(line).alias("chars"), (F.trim(line) != "").alias("filled")
+        ),
     )
     return (
         docs.filter(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
         .select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.filter(lines, lambda x: x["filled"])).alias("at", "__line"))
-        .select("doc_id", "version", "at", "__line.line", "__line.rank")
+        .select("doc_id", "version", "at", "__line.line", "__line.rank", "__line.chars")
         .distinct()
     )
 
 
-def repeated_suffixes(rows: DataFrame, doublings: int) -> DataFrame:
-    """Suffixes whose first ``2 ** doublings`` lines occur again, ranked by these lines.
+def repeated_runs(rows: DataFrame, doublings: int, chars: int) -> DataFrame:
+    """``(doc_id, version, at, line, last, n, run)``: shortest runs worth deleting that occur again.
 
-    ``rank`` is the place among the distinct beginnings in sorted order; suffixes of
-    equal rank are one interval. ``last`` is the last line that the beginning covers.
+    These have ``2 ** doublings`` lines or ``chars`` characters and would have neither
+    without their first or without their last line, except that two lines are
+    given even if each is enough. ``n`` counts the lines, ``line`` and
+    ``last`` are the first and the last of them; runs of equal ``n`` and ``run`` are equal.
     """
+    longest = 1 << doublings
     often = rows.groupBy("rank").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("rank")
     often = often.checkpoint()  # a join with a stored table can split a line that very many documents have
     known = rows.join(often, "rank").withColumn("last", F.col("line")).checkpoint()
+    order = Window.partitionBy("doc_id", "version").orderBy("at")
+
+    def of_lines(n: int, found: DataFrame, run: str = "rank") -> DataFrame:
+        return found.select("doc_id", "version", "at", "line", "last", F.lit(n).alias("n"), F.col(run).alias("run"))
+
+    runs = of_lines(1, known.filter((F.col("chars") >= chars) | F.lit(longest == 1)))
+    # From each line on, the fewest lines that are enough. Where a line between is missing here, no run goes on.
+    enough = [F.when(F.sum("chars").over(order.rowsBetween(0, n - 1)) >= chars, n) for n in range(1, longest)]
     for depth in (1 << d for d in range(doublings)):
-        order = Window.partitionBy("doc_id", "version").orderBy("at")
         pairs = (
-            known.withColumn("__next", F.lead(F.struct("at", "rank", "last"), 1).over(order))
+            known.withColumn("least", F.coalesce(*enough, F.lit(longest)))
+            .withColumn("__next", F.lead(F.struct("at", "rank", "last", "least"), 1).over(order))
+            # Two lines are always looked at together too, for empty ones between them to go as well.
+            .withColumn("most", F.greatest("least", "__next.least", F.lit(2)))
             if depth == 1
             else known.alias("a")
             .join(
@@ -68,28 +88,40 @@ def repeated_suffixes(rows: DataFrame, doublings: int) -> DataFrame:
             )
         )
         pairs = pairs.filter(F.col("__next.at") == F.col("at") + depth).select(
-            "doc_id", "version", "at", "line", "rank", F.col("__next.rank").alias("then"), F.col("__next.last").alias("last")
+            "doc_id", "version", "at", "line", "least", "most", "rank", F.col("__next.rank").alias("then"), F.col("__next.last").alias("last")
         )
         distinct = pairs.groupBy("rank", "then").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").drop("__n")
         ranks = number_rows(distinct, ["rank", "then"], "__rank")
-        known = pairs.join(ranks, ["rank", "then"]).select("doc_id", "version", "at", "line", "last", F.col("__rank").alias("rank"))
+        known = pairs.join(ranks, ["rank", "then"]).select(
+            "doc_id", "version", "at", "line", "last", "least", "most", F.col("__rank").alias("rank")
+        )
         known = known.checkpoint()
-    return known
-
-
-def later_copies(docs: DataFrame, doublings: int = 2) -> DataFrame:
+        runs = runs.union(of_lines(2 * depth, known.filter(F.lit(2 * depth).between(F.col("least"), F.col("most")))))
+        # Two beginnings that overlap tell runs of a length between this depth and the next apart.
+        for n in range(2 * depth + 1, min(4 * depth, longest)):
+            shift = n - 2 * depth
+            both = known.withColumn("__next", F.lead(F.struct("at", "rank", "last"), shift).over(order))
+            both = both.filter((F.col("__next.at") == F.col("at") + shift) & F.lit(n).between(F.col("least"), F.col("most")))
+            both = both.withColumn("last", F.col("__next.last")).withColumn("__run", F.xxhash64("rank", "__next.rank"))
+            runs = runs.union(of_lines(n, both, "__run"))
+    return runs
+
+
+def later_copies(docs: DataFrame, doublings: int = 2, chars: int = 100) -> DataFrame:
     """``(doc_id, version, spans)``: the lines of each text that repeat an earlier run.
 
-    A run has at least ``2 ** doublings`` lines, lines without a character not
-    counted. The first copy, by ``doc_id`` and place, stays; a copy in the same text
-    counts only if it does not overlap the first. ``spans`` are structs of the first
-    and last line of each beginning that is a copy, in order; they may overlap.
+    A run has at least ``2 ** doublings`` lines or ``chars`` characters, lines without
+    a character not counted. The first copy, by ``doc_id`` and place, stays; a copy in
+    the same text counts only if it does not overlap the first. ``spans`` are structs of
+    a first line and the last line that this span or one before it covers, in order.
     """
-    known = repeated_suffixes(suffixes(docs), doublings)
-    first = known.groupBy("rank").agg(F.min(F.struct("doc_id", "version", "at")).alias("first")).checkpoint()
+    runs = repeated_runs(suffixes(docs), doublings, chars)
+    first = runs.groupBy("n", "run").agg(F.min(F.struct("doc_id", "version", "at")).alias("first")).checkpoint()
     own = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.version") == F.col("version"))
-    copies = known.join(first, "rank").filter(~own | (F.col("at") - F.col("first.at") >= (1 << doublings)))
-    return copies.groupBy("doc_id", "version").agg(F.array_sort(F.collect_list(F.struct("line", "last"))).alias("spans"))
+    copies = runs.join(first, ["n", "run"]).filter(~own | (F.col("at") - F.col("first.at") >= F.col("n")))
+    so_far = Window.partitionBy("doc_id", "version").orderBy("line", "last").rowsBetween(Window.unboundedPreceding, 0)
+    covered = copies.select("doc_id", "version", "line", F.max("last").over(so_far).alias("last"))
+    return covered.groupBy("doc_id", "version").agg(F.array_sort(F.collect_list(F.struct("line", "last"))).alias("spans"))
 
 
 def _kept(lines: Column, spans: Column) -> Column:
@@ -97,7 +129,7 @@ def _kept(lines: Column, spans: Column) -> Column:
 
     def between(both: Column) -> Column:
         def gap(span: Column, i: Column) -> Column:
-            # Spans are sorted and of nearly equal length, so the one before ends last.
+            # No span before reaches further than the last one.
             start = F.when(i == 0, F.lit(0)).otherwise(both["spans"][i - 1]["last"] + 1)
             return F.slice(both["lines"], start + 1, F.greatest(span["line"] - start, F.lit(0)))
 
@@ -108,15 +140,16 @@ def _kept(lines: Column, spans: Column) -> Column:
     return _let(F.struct(lines.alias("lines"), spans.alias("spans")), between)
 
 
-def drop_repeated_runs(docs: DataFrame, doublings: int = 2) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, doublings: int = 2, chars: int = 100) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from ``text``.
 
+    Runs of at least ``2 ** doublings`` lines or ``chars`` characters are deleted.
     Adds ``n_lines`` and ``n_removed``. All rows and other columns stay; a text may
     end up empty. Null texts stay null with 0 lines, rows without ``doc_id`` stay as
     they are, and repeated rows are treated alike. Needs a checkpoint folder.
     """
     # Stored, so that the tasks that join texts hold no lists being gathered as well.
-    spans = later_copies(docs, doublings).checkpoint().withColumnRenamed("doc_id", "__doc").withColumnRenamed("version", "__version")
+    spans = later_copies(docs, doublings, chars).checkpoint().withColumnRenamed("doc_id", "__doc").withColumnRenamed("version", "__version")
     joined = docs.withColumn("__own", F.xxhash64("text")).join(
         spans, (F.col("__doc") == F.col("doc_id")) & (F.col("__version") == F.col("__own")), "left"
     )

@@ -50,8 +50,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents without runs of four or more lines that stand earlier in the corpus."""
-    return line_runs.drop_repeated_runs(_read(spark, folder, "documents"), doublings=2)
+    """The documents without runs of four lines or 100 characters that stand earlier in the corpus."""
+    return line_runs.drop_repeated_runs(_read(spark, folder, "documents"), doublings=2, chars=100)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

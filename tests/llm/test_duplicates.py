@@ -117,6 +117,35 @@ def test_repeated_line_runs(spark, doublings):
     assert got.count() == len(texts)
 
 
+def direct_long_runs(texts, lines, chars):
+    """Texts without any repeated run, of whatever length, that has enough lines or characters."""
+    first, gone = {}, {i: set() for i in texts}
+    for i in sorted(texts):
+        filled = [(n, line) for n, line in enumerate(texts[i].split("\n")) if line.strip(" ")]
+        for at in range(len(filled)):
+            for end in range(at + 1, len(filled) + 1):
+                key = tuple(line for _, line in filled[at:end])
+                if len(key) < lines and sum(map(len, key)) < chars:
+                    continue
+                doc, place = first.setdefault(key, (i, at))
+                if doc != i or at - place >= len(key):
+                    gone[i].update(range(filled[at][0], filled[end - 1][0] + 1))
+    return {i: "\n".join(x for n, x in enumerate(t.split("\n")) if n not in gone[i]) for i, t in texts.items()}
+
+
+@pytest.mark.parametrize("doublings", [1, 2, 3])
+def test_long_runs_of_few_lines(spark, doublings):
+    rng = random.Random(doublings)
+    stock = [f"{i} " + "x" * rng.choice([0, 3, 8, 15, 40]) for i in range(25)]
+    runs = [[rng.choice(stock) for _ in range(rng.randint(1, 6))] for _ in range(12)]
+    texts = {i: "\n".join(x for _ in range(rng.randint(1, 5)) for x in [*rng.choice(runs), *[""] * rng.randint(0, 1)]) for i in range(60)}
+    texts |= {70: "a long line " * 9, 71: "a long line " * 9, 72: "short", 73: "short"}
+    got = line_runs.drop_repeated_runs(spark.createDataFrame([*texts.items()], "doc_id bigint, text string"), doublings, chars=30)
+    wanted = direct_long_runs(texts, 1 << doublings, 30)
+    assert {r.doc_id: r.text for r in got.collect()} == wanted
+    assert wanted[71] == "" and wanted[73] == "short"
+
+
 def test_line_runs_of_odd_rows(spark):
     text = "a\nb\nc\nd\ne"
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (2, "x\n" + text)], "doc_id bigint, text string")
