@@ -5,10 +5,13 @@ rounds the projections to whole steps; near vectors mostly land in the same or i
 neighbouring steps. A query therefore also visits perturbed buckets, those first
 that its distances to the borders of its own bucket make likeliest. Candidates from
 all tables are merged and ranked by the exact inner product of the given vectors.
+Where these buckets hold too few vectors, a query goes on to the next ones that hold
+any, until it has met enough or all.
 
 Hashing serves Euclidean distance. Vectors are scaled to at most unit length and
 given one more coordinate that fills them up to it; the largest inner product with a
-query then is the smallest distance.
+query then is the smallest distance. Vectors of similar length form a band with tables
+and a scale of its own, so that a long vector does not press the others together.
 
 A bucket is searched in blocks of bounded size, each with all queries that visit it,
 so a bucket that holds a third of all vectors is the work of many tasks. Queries are
@@ -18,6 +21,7 @@ a chosen part of the rows; no row is compared with all others for its own sake.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -25,14 +29,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.llm.words import mix
-
 #: Vectors of a bucket that one task compares with the bucket's queries.
 BLOCK = 4096
 #: Query-candidate pairs that a task holds before it reduces them to the nearest.
 HELD = 1 << 20
 
 
+@dataclass(frozen=True)
+class Filled:
+    """The buckets of a table that hold vectors, in order, and how many each holds."""
+
+    buckets: np.ndarray
+    sizes: np.ndarray
+
+    def held(self, visited: np.ndarray) -> np.ndarray:
+        """How many vectors the visited buckets of each row hold."""
+        if not len(self.buckets):
+            return np.zeros(len(visited), dtype=np.int64)
+        at = np.minimum(np.searchsorted(self.buckets, visited), len(self.buckets) - 1)
+        return np.where(self.buckets[at] == visited, self.sizes[at], 0).sum(axis=1)
+
+
 class Hashes:
     """The random directions of all tables and what they make of vectors."""
 
@@ -41,16 +58,23 @@ class Hashes:
         self.directions = rng.standard_normal((tables, dimension + 1, directions)) / step
         self.shifts = rng.uniform(size=(tables, directions))
         self.moves = np.array(list(product((0, -1, 1), repeat=directions)))
+        self._bits = 63 // directions
 
     def _places(self, table: int, vectors: np.ndarray) -> np.ndarray:
         return vectors @ self.directions[table] + self.shifts[table]
 
-    @staticmethod
-    def _bucket(steps: np.ndarray) -> np.ndarray:
-        key = np.zeros(steps.shape[:-1], dtype=np.uint64)
+    def _bucket(self, steps: np.ndarray) -> np.ndarray:
+        """All steps side by side in one number; a step too far out for its bits wraps around."""
+        key = np.zeros(steps.shape[:-1], dtype=np.int64)
         for i in range(steps.shape[-1]):
-            key = mix(key * np.uint64(31) + steps[..., i].astype(np.int64).view(np.uint64))
-        return key.view(np.int64)
+            key = key << self._bits | steps[..., i].astype(np.int64) & ((1 << self._bits) - 1)
+        return key
+
+    def _steps(self, buckets: np.ndarray) -> np.ndarray:
+        """What ``_bucket`` made the buckets from."""
+        places = np.arange(self.moves.shape[1])[::-1] * self._bits
+        steps = buckets[:, None] >> places & ((1 << self._bits) - 1)
+        return steps - (steps >> (self._bits - 1) << self._bits)
 
     def own(self, table: int, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector."""
@@ -66,11 +90,24 @@ class Hashes:
         best = np.argsort(score, axis=1, kind="stable")[:, :probes]
         return self._bucket(steps[:, None, :] + self.moves[best])
 
+    def nearest_filled(self, table: int, vector: np.ndarray, filled: Filled, enough: int) -> np.ndarray:
+        """The filled buckets likeliest to hold neighbours of a vector, as many as hold ``enough`` vectors."""
+        place, steps = self._places(table, vector), self._steps(filled.buckets)
+        score = (np.maximum(0, np.maximum(steps - place, place - steps - 1)) ** 2).sum(axis=1)
+        best = np.argsort(score, kind="stable")
+        return filled.buckets[best[: np.searchsorted(np.cumsum(filled.sizes[best]), enough) + 1]]
+
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
+def _lengths(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's length and its band, the nearest power of two."""
+    length = np.clip(np.linalg.norm(vectors, axis=1), 1e-300, 1e300)
+    return length, np.round(np.log2(length)).astype(np.int32)
+
+
 def usable(vector: Column, dimension: int) -> Column:
     """Whether a vector has the right length, only finite numbers, and one that is not zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -96,41 +133,72 @@ def nearest(
     non-finite number take no part; neither do rows without an id. Rows with the
     query's own id are no candidates, and a repeated row is one. More tables and
     probes, or longer steps, find more of the true neighbours and compare more.
-    Without a usable vector the result is empty.
+    A query gets fewer than ``k`` rows only if there are no more. Without a usable
+    vector the result is empty.
     """
     rows = vectors.select(F.col(id).alias("id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query"))
     rows = rows.filter(F.col("id").isNotNull())
     lengths = rows.filter(F.size("vector") > 0).agg(F.mode(F.size("vector"))).first()
     dimension = lengths[0] or 1
     rows = rows.filter(usable(F.col("vector"), dimension))
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    longest = float(rows.agg(F.max(F.sqrt(squares))).first()[0] or 1.0)
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                length, band = _lengths(_matrix(batch["vector"]))
+                yield pa.RecordBatch.from_pydict({"band": band, "length": length})
+
+    found = rows.select("vector").mapInArrow(measured, "band int, length double").groupBy("band").agg(F.max("length").alias("longest"))
+    scales = sorted((r.band, r.longest) for r in found.collect())
+    bands, longest = np.array([b for b, _ in scales]), np.array([x for _, x in scales])
     hashes = Hashes(dimension, tables, directions, step, seed)
 
-    def bucketed(query: bool):
-        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for start in range(0, len(whole), 1024):
-                    batch = whole.slice(start, 1024)
-                    given = _matrix(batch["vector"])
-                    length = np.linalg.norm(given, axis=1, keepdims=True)
-                    scaled = given / (length if query else longest)
-                    rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1, keepdims=True)))
-                    scaled = np.hstack([scaled, np.zeros_like(rest) if query else rest])
-                    for table in range(tables):
-                        buckets = hashes.visited(table, scaled, probes) if query else hashes.own(table, scaled)
-                        row = np.repeat(np.arange(len(batch)), buckets.shape[1])
-                        ids = batch["id"].take(pa.array(row))
-                        yield pa.RecordBatch.from_pydict({"table": np.full(len(row), table, dtype=np.int32), "bucket": buckets.ravel(), "id": ids})
-
-        return hashed
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        for whole in batches:
+            for start in range(0, len(whole), 1024):
+                batch = whole.slice(start, 1024)
+                yield batch["id"], _matrix(batch["vector"])
+
+    def placed_in(table: int, ids: pa.Array, row: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"table": np.full(len(row), table, dtype=np.int32), "bucket": buckets, "id": ids.take(pa.array(row))})
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, vectors in parts(batches):
+            band = np.searchsorted(bands, _lengths(vectors)[1])
+            scaled = vectors / longest[band, None]
+            scaled = np.hstack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1, keepdims=True)))])
+            for table in range(tables):
+                buckets = hashes.own(table, scaled).ravel()
+                for one in np.unique(band):
+                    row = np.flatnonzero(band == one)
+                    yield placed_in(int(one) * tables + table, ids, row, buckets[row])
 
     kind = "table int, bucket bigint, id bigint"
     given = rows.select(F.col("id").cast("bigint").alias("id"), "vector", "query")
     given = given.dropDuplicates(["id"])
-    own = given.select("id", "vector").mapInArrow(bucketed(False), kind)
-    sizes = own.groupBy("table", "bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).checkpoint()
-    visits = given.filter("query").select("id", "vector").mapInArrow(bucketed(True), kind)
+    own = given.select("id", "vector").mapInArrow(hashed, kind)
+    sizes = own.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("n")).withColumn("blocks", F.ceil(F.col("n") / BLOCK)).checkpoint()
+    # Vectors of at most unit length take few steps, so the number of buckets does not grow with theirs.
+    known = sizes.select("table", "bucket", "n").toArrow().sort_by([("table", "ascending"), ("bucket", "ascending")])
+    cuts = np.searchsorted(known["table"].to_numpy(), np.arange(len(bands) * tables + 1))
+    filled = [Filled(known["bucket"].to_numpy()[a:b], known["n"].to_numpy()[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    def visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, vectors in parts(batches):
+            scaled = np.hstack([vectors / _lengths(vectors)[0][:, None], np.zeros((len(vectors), 1))])
+            near = [hashes.visited(table, scaled, probes) for table in range(tables)]
+            for first in range(0, len(filled), tables):
+                # The query itself may be among those met.
+                few = np.max([filled[first + table].held(near[table]) for table in range(tables)], axis=0) <= k
+                for table in range(tables):
+                    row, buckets = np.repeat(np.flatnonzero(~few), near[table].shape[1]), near[table][~few].ravel()
+                    yield placed_in(first + table, ids, row, buckets)
+                    for i in np.flatnonzero(few):
+                        more = hashes.nearest_filled(table, scaled[i], filled[first + table], k + 1)
+                        more = np.union1d(more, near[table][i])
+                        yield placed_in(first + table, ids, np.full(len(more), i), more)
+
+    visits = given.filter("query").select("id", "vector").mapInArrow(visiting, kind)
     stored = own.join(sizes, ["table", "bucket"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     asked = visits.join(sizes, ["table", "bucket"]).withColumn("block", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
     place = ["table", "bucket", "block"]

@@ -42,6 +42,33 @@ def test_recall_and_exact_scores(spark, monkeypatch, block):
     assert [i for i, _ in got[40]] == list(range(2000, 2010))  # ties go to the smaller id
 
 
+def found_of_nearest(spark, vectors, k):
+    """For each vector, the share of its true nearest that is found."""
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = {}
+    for row in neighbours.nearest(frame, F.lit(True), k=k).collect():
+        got.setdefault(row.query_id, set()).add(row.vec_id)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, : min(k, len(vectors) - 1)]
+    return np.array([np.mean([j in got.get(i, ()) for j in row]) for i, row in enumerate(best.tolist())])
+
+
+def test_all_are_found_if_there_are_few(spark):
+    vectors = np.random.default_rng(3).normal(size=(18, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[:3] *= [[1e-3], [5], [40]]
+    assert (found_of_nearest(spark, vectors, 20) == 1).all()
+
+
+def test_a_long_vector_hides_no_others(spark):
+    vectors = np.random.default_rng(4).normal(size=(1000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 10
+    found = found_of_nearest(spark, vectors, 20)
+    assert found.min() >= 0.3 and found.mean() >= 0.9
+
+
 def test_few_and_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [9.0, 0.0])], "vec_id bigint, embedding array<double>")
     rows = neighbours.nearest(frame, F.col("vec_id") == 0, k=5, probes=81, directions=4, step=50.0).collect()
