@@ -32,10 +32,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each near-duplicate group, once; rows without an id stay."""
-    groups = simhash.near_duplicates(docs.filter(F.col("doc_id").isNotNull()), shingle=3, radius=2)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.filter(F.col("doc_id").isNull()))
+    """Keep the smallest ``doc_id`` of each near-duplicate group, once; rows without an id stay.
+
+    Different texts under one id are different documents.
+    """
+    known = docs.filter(F.col("doc_id").isNotNull()).withColumn("__version", F.xxhash64("text"))
+    groups = simhash.near_duplicates(known.select(F.struct("doc_id", "__version").alias("doc_id"), "text"), shingle=3, radius=2)
+    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id.*")
+    kept = known.join(first, ["doc_id", "__version"], "left_semi").dropDuplicates(["doc_id", "__version"])
+    return kept.select(docs.columns).union(docs.filter(F.col("doc_id").isNull()))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,3 +37,10 @@ def test_stages_keep_columns_and_take_odd_rows(spark, scratch):
 
     pieces = corpus_pipeline.run(spark, scratch).collect()
     assert good <= {p.doc_id for p in pieces}
+
+
+def test_texts_that_share_an_id_stay_apart(spark, scratch):
+    texts = [(1, "a river runs under the old stone bridge"), (1, "nobody had seen the garden in that light"), (2, "A river runs under the old stone bridge")]
+    docs = spark.createDataFrame([*texts, texts[0], (None, texts[0][1])], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == [(0, texts[0][1]), *texts[:2]]
