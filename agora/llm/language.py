@@ -57,19 +57,15 @@ def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def learn(docs: DataFrame, text: str = "text", lang: str = "lang", sample: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
+def learn(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: float = 0.5) -> LanguageModel:
     """Fit the model on texts with a known language.
 
-    If more than ``sample`` texts have one, a part of them of about that size is
-    used, chosen by a hash of the text; which part does not depend on the order
-    or the partitions of the input. Rows without a text or language are left
-    out. Raises ``ValueError`` if no row is left.
+    All of them count, so that a rare language is learned too. Rows without a text
+    or language are left out. Raises ``ValueError`` if no row is left.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = min(1.0, sample / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = (
-        chosen.mapInArrow(_bucket_counts, "lang string, bucket bigint, n bigint")
+        known.mapInArrow(_bucket_counts, "lang string, bucket bigint, n bigint")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
         .toArrow()  # at most BUCKETS rows for each language

@@ -98,6 +98,13 @@ def test_marginals_match_all_labellings():
         assert got[start:end] == pytest.approx(good / total)
 
 
+def test_rare_languages_are_learned(spark):
+    rare = [f"l{i}" for i in range(8)]
+    docs = spark.range(60_000).select(F.concat(F.lit("the "), "id").alias("text"), F.lit("en").alias("lang"))
+    docs = docs.union(spark.createDataFrame([(f"only text in {x}", x) for x in rare], "text string, lang string"))
+    assert language.learn(docs).languages == ("en", *rare)
+
+
 def test_language(spark):
     rng = random.Random(6)
     words = {"en": "the and was with from water", "de": "der und war mit von wasser", "fr": "le et était avec de l'eau"}
