@@ -31,9 +31,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_made_here: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/agora-{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/agora-{purpose}-{uuid.uuid4().hex}"
+    _made_here.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_path`` named in this process and that nothing reads any more."""
+    if path not in _made_here:
+        raise ValueError(f"not a scratch folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _made_here.discard(path)
 
 
 def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
