@@ -6,12 +6,27 @@ whole table and returns one row for each result, with digests in place of long t
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agora.llm import bpe, language, line_quality, line_rules, line_runs, neighbours, packing, repeats, simhash, token_counts
+from agora.llm import (
+    bpe,
+    centroids,
+    language,
+    licenses,
+    line_quality,
+    line_rules,
+    line_runs,
+    neighbours,
+    packing,
+    periodic,
+    repeats,
+    simhash,
+    token_counts,
+)
 
 END_OF_TEXT = 1
 
@@ -100,3 +115,40 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.drop_repeats(_read(spark, folder, "documents").select("doc_id", "text"), window=50)
     kept = F.array_join(F.array_remove(F.split(F.coalesce("text", F.lit("")), line_rules.WHITE_SPACE), ""), " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster after five rounds with 40 centroids, and how far clusters reach."""
+    found = centroids.cluster(_read(spark, folder, "embeddings"), k=40, rounds=5, dimension=64, seed=2)
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(found.centroids.tolist())]
+    digests = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    inertia = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row for each centroid.
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0)))).join(digests, "cluster")
+    return found.assigned.withColumnRenamed("id", "vec_id").join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names, declares or contains, and where names stand."""
+    return licenses.find_licenses(_read(spark, folder, "documents"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs of twelve words or more: their number, the longest, and digests of all and of what is left."""
+    found = periodic.collapse_runs(docs.select("doc_id", "text"), shortest=12)
+    # Longest first; then the one that starts first.
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"], r["period"]))), 1)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    first = found.withColumn("first", F.when(F.size("runs") > 0, longest)).withColumn("length", -F.col("first.shorter"))
+    return first.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.col("first.start").alias("start"),
+        "length",
+        F.col("first.period").alias("period"),
+        F.floor(1000 * F.col("length") / F.col("first.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
