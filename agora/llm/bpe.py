@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -41,8 +42,11 @@ PIECES = regex.compile(PATTERN)
 LATIN_PIECES = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?(?:[^\s\w]|_)+| ?\d+|\s+(?!\S)|\s+")
 BEYOND_LATIN = re.compile("[^\x00-\x1b\x20-ɏ]|[²³¹¼½¾]")
 
-#: Pieces whose ids a task remembers; the memory is emptied when it is full.
-REMEMBERED_PIECES = 400_000
+#: Pieces whose ids a task remembers, and token pairs it remembers to fit or not; each memory is emptied when full.
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 200_000
+#: Longer pieces hardly come again.
+LONGEST_REMEMBERED = 64
 
 
 def pieces(text: str) -> list[str]:
@@ -59,23 +63,52 @@ def byte_symbols() -> str:
     return "".join(symbols[byte] for byte in range(256))
 
 
+class TokenBytes:
+    """The bytes of all tokens of a vocabulary in one table with offsets: all that decoding needs."""
+
+    def __init__(self, spec: str) -> None:
+        parts = json.loads(spec)
+        back = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        self.special: dict[str, int] = {t["content"]: t["id"] for t in parts.get("added_tokens", [])}
+        self.ordinary = list(parts["model"]["vocab"].values())
+        spelled = {token: bytes(back[c] for c in name) for name, token in parts["model"]["vocab"].items()}
+        spelled |= {token: content.encode() for content, token in self.special.items()}
+        in_order = [spelled.get(token, b"") for token in range(max(spelled) + 1)]
+        self._offsets = np.zeros(len(in_order) + 1, dtype=np.int64)
+        np.cumsum([len(b) for b in in_order], out=self._offsets[1:])
+        self._bytes = np.frombuffer(b"".join(in_order), dtype=np.uint8)
+
+    def spelling(self, token: int) -> bytes:
+        """The bytes that a token stands for."""
+        return self._bytes[self._offsets[token] : self._offsets[token + 1]].tobytes()
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
+        lengths = self._offsets[ids + 1] - self._offsets[ids]
+        ends = np.cumsum(lengths)
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._offsets[ids] - ends + lengths, lengths)
+        return self._bytes[places].tobytes().decode("utf-8", "replace")
+
+
 class BytePairTokenizer:
-    """Exact encoder and decoder for one byte-level BPE vocabulary."""
+    """Exact encoder for one byte-level BPE vocabulary."""
 
     def __init__(self, spec: str) -> None:
         parts = json.loads(spec)
-        vocabulary: dict[str, int] = parts["model"]["vocab"]
+        self._ids: dict[str, int] = parts["model"]["vocab"]
         self._symbols = dict(enumerate(byte_symbols()))
         pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in parts["model"]["merges"])
         self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self._made_of = {"".join(pair): (pair, rank) for pair, rank in self._ranks.items()}
         self._edges: dict[int, tuple[list[tuple[str, int]], list[tuple[str, int]]]] = {}
-        self._names = {token: name for name, token in vocabulary.items()}
         self._fits: dict[tuple[int, int], bool] = {}
-        self._ids = vocabulary
         self._matches = ahocorasick.Automaton()
-        for name, token in vocabulary.items():
+        self._names = [""] * (max(self._ids.values()) + 1)
+        self._shorter = [-1] * len(self._names)  # the longest other token that a token begins with
+        for name, token in self._ids.items():
+            self._names[token] = name
             self._matches.add_word(name, (len(name), token))
+            self._shorter[token] = next((self._ids[name[:n]] for n in range(len(name) - 1, 0, -1) if name[:n] in self._ids), -1)
         self._matches.make_automaton()
         self.special: dict[str, int] = {t["content"]: t["id"] for t in parts.get("added_tokens", [])}
         self._special_pattern = (
@@ -84,23 +117,6 @@ class BytePairTokenizer:
             else None
         )
         self._known = _KnownPieces(self)
-        self._bytes, self._offsets = self._byte_table()
-
-    def _byte_table(self) -> tuple[np.ndarray, np.ndarray]:
-        back = {symbol: byte for byte, symbol in self._symbols.items()}
-        spelled = {token: bytes(back[c] for c in name) for name, token in self._ids.items()}
-        spelled |= {token: content.encode() for content, token in self.special.items()}
-        in_order = [spelled.get(token, b"") for token in range(max(spelled) + 1)]
-        offsets = np.zeros(len(in_order) + 1, dtype=np.int64)
-        np.cumsum([len(b) for b in in_order], out=offsets[1:])
-        return np.frombuffer(b"".join(in_order), dtype=np.uint8), offsets
-
-    def ordinary_ids(self) -> list[int]:
-        return list(self._ids.values())
-
-    def spelling(self, token: int) -> bytes:
-        """The bytes that a token stands for."""
-        return self._bytes[self._offsets[token] : self._offsets[token + 1]].tobytes()
 
     def _sides(self, token: int) -> tuple[list[tuple[str, int]], list[tuple[str, int]]]:
         """What stands first and last in a token while it is merged, each with the rank that ends it."""
@@ -140,6 +156,8 @@ class BytePairTokenizer:
                     i += 1
                 else:
                     j += 1
+            if len(self._fits) >= REMEMBERED_PAIRS:
+                self._fits.clear()
             self._fits[left, right] = known
         return known
 
@@ -149,34 +167,31 @@ class BytePairTokenizer:
         token = self._ids.get(text)
         if token is not None:
             return [token]
-        matches: list[list[tuple[int, int]]] = [[] for _ in text]
+        longest = array("i", [-1]) * len(text)
         for last, (length, token) in self._matches.iter(text):
-            matches[last + 1 - length].append((length, token))
-        path: list[tuple[int, int, int]] = []  # where a token starts, which match it is, its id
-        lost: set[int] = set()  # positions that no encoding of the whole piece passes
-        at, choice = 0, len(matches[0]) - 1
+            longest[last + 1 - length] = token  # longer matches from a place end later
+        path: list[int] = []
+        lost = bytearray(len(text) + 1)  # places that no encoding of the whole piece passes
+        at, token = 0, longest[0]
         while at < len(text):
-            while choice >= 0:
-                length, token = matches[at][choice]
-                if at + length not in lost and (not path or self.fit(path[-1][2], token)):
-                    break
-                choice -= 1
-            if choice >= 0:
-                path.append((at, choice, token))
-                at += length
-                choice = len(matches[at]) - 1 if at < len(text) else -1
+            while token >= 0 and (lost[at + len(self._names[token])] or (path and not self.fit(path[-1], token))):
+                token = self._shorter[token]
+            if token >= 0:
+                path.append(token)
+                at += len(self._names[token])
+                token = longest[at] if at < len(text) else -1
             else:
-                lost.add(at)
-                at, choice, _ = path.pop()
-                choice -= 1
-        return [token for _, _, token in path]
+                lost[at] = 1
+                token = path.pop()
+                at -= len(self._names[token])
+                token = self._shorter[token]
+        return path
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text, special tokens in it included."""
         known = self._known
         if len(known) > REMEMBERED_PIECES:
             known.clear()
-            self._fits.clear()
         if not text:
             return np.zeros(0, dtype=np.uint32)
         if self._special_pattern is None or not self._special_pattern.search(text):
@@ -189,13 +204,6 @@ class BytePairTokenizer:
                 ids.extend(map(known.__getitem__, pieces(part)))
         return np.frombuffer(b"".join(ids), dtype=np.uint32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids; bytes that are not UTF-8 become replacement characters."""
-        lengths = self._offsets[ids + 1] - self._offsets[ids]
-        ends = np.cumsum(lengths)
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._offsets[ids] - ends + lengths, lengths)
-        return self._bytes[places].tobytes().decode("utf-8", "replace")
-
 
 class _KnownPieces(dict):
     """Ids of pieces met before, as the bytes of 32-bit numbers."""
@@ -205,16 +213,24 @@ class _KnownPieces(dict):
         self._tokenizer = tokenizer
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = np.array(self._tokenizer.encode_piece(piece), dtype=np.uint32).tobytes()
+        ids = np.array(self._tokenizer.encode_piece(piece), dtype=np.uint32).tobytes()
+        if len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = ids
         return ids
 
 
 @lru_cache(maxsize=2)
 def load(spec: str) -> BytePairTokenizer:
-    """The tokenizer for the text of a file, built once in a Python process."""
+    """The encoder for the text of a file, built once in a Python process."""
     return BytePairTokenizer(spec)
 
 
+@lru_cache(maxsize=2)
+def load_bytes(spec: str) -> TokenBytes:
+    """The decoding table for the text of a file, built once in a Python process."""
+    return TokenBytes(spec)
+
+
 def read_spec(path: str | Path) -> str:
     """The text of a tokenizer file that the driver can read."""
     return Path(path).read_text(encoding="utf-8")
@@ -244,25 +260,42 @@ def decode_column(ids: Column | str, spec: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load(spec)
+        table = load_bytes(spec)
         for lists in batches:
             flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             ends = np.cumsum(np.nan_to_num(pc.list_value_length(lists).to_numpy(zero_copy_only=False)).astype(np.int64))
             starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-            yield pa.array([tokenizer.decode(flat[a:b]) for a, b in zip(starts, ends)], type=pa.string())
+            yield pa.array([table.decode(flat[a:b]) for a, b in zip(starts, ends)], type=pa.string())
 
     return decoded(ids)
 
 
+def round_trip_column(text: Column | str, spec: str) -> Column:
+    """Token ids of a text column and the text that they decode to, as a struct ``(ids, decoded)``.
+
+    Both come from one Python worker, so a task holds one tokenizer.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def recoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer, table = load(spec), load_bytes(spec)
+        for texts in batches:
+            ids = [tokenizer.encode(t.as_py()) for t in texts]
+            decoded = pa.array((table.decode(i) for i in ids), type=pa.string(), size=len(ids))
+            yield pa.StructArray.from_arrays([_lists(ids, pa.int32()), decoded], ["ids", "decoded"])
+
+    return recoded(text)
+
+
 @lru_cache(maxsize=2)
 def compiled(spec: str) -> tiktoken.Encoding:
     """A compiled encoder for the same file, for jobs that need ids fast and no more.
 
     It gives the ids of ``BytePairTokenizer``, special tokens in texts included.
     """
-    tokenizer = load(spec)
-    ranks = {tokenizer.spelling(token): token for token in tokenizer.ordinary_ids()}
-    return tiktoken.Encoding("from-file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=tokenizer.special)
+    table = load_bytes(spec)
+    ranks = {table.spelling(token): token for token in table.ordinary}
+    return tiktoken.Encoding("from-file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=table.special)
 
 
 def ids_of(encoder: tiktoken.Encoding, text: str | None) -> np.ndarray:

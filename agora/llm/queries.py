@@ -100,9 +100,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     spec = bpe.read_spec(tokenizer_file())
-    encoded = _read(spark, folder, "documents").select("doc_id", bpe.encode_column("text", spec).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode_column("ids", spec))
-    return decoded.select(
+    coded = _read(spark, folder, "documents").select("doc_id", bpe.round_trip_column("text", spec).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

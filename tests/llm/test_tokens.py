@@ -47,7 +47,7 @@ def test_encoders_agree_with_library(text):
     tokenizer = bpe.load(SPEC)
     assert tokenizer.encode(text).tolist() == expected
     assert bpe.ids_of(bpe.compiled(SPEC), text).tolist() == expected
-    assert tokenizer.decode(np.array(expected, dtype=np.int64)) == LIBRARY.decode(expected, skip_special_tokens=False)
+    assert bpe.load_bytes(SPEC).decode(np.array(expected, dtype=np.int64)) == LIBRARY.decode(expected, skip_special_tokens=False)
 
 
 MODEL = json.loads(SPEC)["model"]
@@ -154,3 +154,11 @@ def test_packing_ignores_other_columns_and_takes_no_rows(docs):
 def test_checksum_covers_little_endian_ids(docs):
     row = packing.pack(docs.filter("doc_id = 0"), SPEC, end_id=1).withColumn("crc", F.crc32("ids")).first()
     assert row.crc == zlib.crc32(np.array([*ids_by_library(TEXTS[0]), 1], dtype="<u4").tobytes())
+
+
+def test_a_very_long_word(spark):
+    letters = np.random.default_rng(4).integers(97, 123, 400_000).astype(np.uint8).tobytes().decode()
+    for word in (letters, "a" * 400_000):
+        docs = spark.createDataFrame([(1, word)], "doc_id bigint, text string")
+        row = docs.select(bpe.round_trip_column("text", SPEC).alias("coded")).select("coded.*").first()
+        assert row.ids == ids_by_library(word) and row.decoded == word
