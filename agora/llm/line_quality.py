@@ -8,7 +8,8 @@ all lines of the document taken into account, and their mean, weighted by line
 length, is the document's quality.
 
 With two labels a message along the chain is one number, the log-odds of good
-against bad, so the chains of a whole batch of documents are walked side by side.
+against bad. The chains of a whole batch of documents are handled side by side, and a
+chain of a million lines takes twenty steps.
 """
 
 from __future__ import annotations
@@ -39,12 +40,36 @@ for _row, _members in zip(_IN_CLASS, _CLASSES.values()):
 
 @dataclass
 class Lines:
-    """Lines of some texts: features by line, weights, and each text's first line."""
+    """Lines of some texts: each one's own shape, its weight, and each text's first line."""
 
-    features: np.ndarray
+    own: np.ndarray
     weights: np.ndarray
     first: np.ndarray
 
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which lines begin a text, and which end one."""
+        opens, closes = np.zeros((2, len(self.own)), dtype=bool)
+        opens[self.first[:-1]] = closes[self.first[1:] - 1] = True
+        return opens, closes
+
+    def features(self) -> np.ndarray:
+        """The evidence on every line: its own shape, its neighbours', whether it is at an edge, and a constant."""
+        opens, closes = self.edges()
+        before, after = np.zeros_like(self.own), np.zeros_like(self.own)
+        before[1:][~opens[1:]] = self.own[:-1][~opens[1:]]
+        after[:-1][~closes[:-1]] = self.own[1:][~closes[:-1]]
+        edges = np.stack([opens, closes, np.ones(len(self.own))], axis=1)
+        return np.concatenate([self.own, before, after, edges], axis=1)
+
+    def odds(self, weights: np.ndarray) -> np.ndarray:
+        """``features() @ weights`` without holding the features of neighbours three times."""
+        opens, closes = self.edges()
+        own, before, after = np.split(weights[:-3], 3)
+        odds = self.own @ own + weights[-3] * opens + weights[-2] * closes + weights[-1]
+        odds[1:] += np.where(opens[1:], 0, (self.own @ before)[:-1])
+        odds[:-1] += np.where(closes[:-1], 0, (self.own @ after)[1:])
+        return odds
+
 
 def line_features(texts: pa.Array) -> Lines:
     """Describe every line of every text. An empty text has one empty line."""
@@ -74,32 +99,38 @@ def line_features(texts: pa.Array) -> Lines:
         columns.append((counted[ends] - counted[starts]) / np.maximum(size, 1))
         columns.append((counted[ends] - counted[starts]) / np.maximum(n_words, 1))
     columns.append((again[word_to] - again[np.minimum(word_from + 1, word_to)]) / np.maximum(n_words, 1))
-    own = np.minimum(np.stack(columns, axis=1), 4.0)
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    before[1:][~opens[1:]] = own[:-1][~opens[1:]]
-    after[:-1][~closes[:-1]] = own[1:][~closes[:-1]]
-    edges = np.stack([opens, closes, np.ones(len(own))], axis=1)
-    return Lines(np.concatenate([own, before, after, edges], axis=1), size + 1, first)
+    return Lines(np.minimum(np.stack(columns, axis=1), 4.0), size + 1, first)
+
 
+def _heard(odds: np.ndarray, place: np.ndarray, tie: np.ndarray) -> np.ndarray:
+    """Log-odds that each line hears from all lines before it; ``place`` counts the lines of a text from 0.
 
-def _pass(tie: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """Send log-odds of a line's label on to its neighbour's."""
-    return np.logaddexp(tie[1, 1] + odds, tie[0, 1]) - np.logaddexp(tie[1, 0] + odds, tie[0, 0])
+    Passing on a line's labels is a product with a matrix of two by two. Products over the
+    last 1, 2, 4, ... lines are built from each other, so a long text takes few steps.
+    """
+    label = np.r_[0.0, np.clip(odds[:-1], -300, 300)]
+    highest = np.maximum(tie[0].max(), tie[1].max() + label)
+    # Weights of bad after bad, bad after good, good after bad, good after good.
+    step = [np.exp(tie[0, 0] - highest), np.exp(tie[1, 0] + label - highest), np.exp(tie[0, 1] - highest), np.exp(tie[1, 1] + label - highest)]
+    reach, later = 1, np.flatnonzero(place > 1)
+    while len(later):
+        a, b, c, d = (part[later] for part in step)
+        e, f, g, h = (part[later - reach] for part in step)
+        longer = a * e + b * g, a * f + b * h, c * e + d * g, c * f + d * h
+        scale = 1 / (longer[0] + longer[1] + longer[2] + longer[3])
+        for part, product in zip(step, longer):
+            part[later] = product * scale
+        reach *= 2
+        later = later[place[later] > reach]
+    return np.where(place > 0, np.log(step[2] + step[3]) - np.log(step[0] + step[1]), 0.0)
 
 
 def _messages(odds: np.ndarray, first: np.ndarray, tie: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What each line hears from the lines before it and from those after it."""
     sizes = np.diff(first)
-    order = np.argsort(-sizes, kind="stable")
-    longest_first = sizes[order]
-    ahead, back = np.zeros_like(odds), np.zeros_like(odds)
-    for step in range(1, int(sizes.max(initial=0))):
-        chains = order[: np.searchsorted(-longest_first, -step)]
-        at = first[chains] + step
-        ahead[at] = _pass(tie, ahead[at - 1] + odds[at - 1])
-        at = first[chains + 1] - 1 - step
-        back[at] = _pass(tie.T, back[at + 1] + odds[at + 1])
-    return ahead, back
+    place = np.arange(len(odds)) - np.repeat(first[:-1], sizes)
+    to_end = np.repeat(sizes, sizes) - 1 - place
+    return _heard(odds, place, tie), _heard(odds[::-1], to_end[::-1], tie.T)[::-1]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -115,7 +146,7 @@ class LineModel:
 
     def line_scores(self, lines: Lines) -> np.ndarray:
         """Each line's probability of being good, given its whole text."""
-        odds = lines.features @ self.weights
+        odds = lines.odds(self.weights)
         ahead, back = _messages(odds, lines.first, self.tie)
         return _sigmoid(odds + ahead + back)
 
@@ -128,15 +159,16 @@ def fit(lines: Lines, good: np.ndarray, steps: int = 300, rate: float = 0.1, pen
     """Maximise the likelihood of the labels ``good`` (0 or 1 for each text, held by all its lines)."""
     sizes = np.diff(lines.first)
     # Steps are taken on features of equal spread; the last one is constant and takes up their means.
-    mean_of, spread = lines.features.mean(axis=0), lines.features.std(axis=0)
+    features = lines.features()
+    mean_of, spread = features.mean(axis=0), features.std(axis=0)
     mean_of[-1], spread[spread < 1e-9] = 0, 1
-    features = (lines.features - mean_of) / spread
+    features = (features - mean_of) / spread
     label = np.repeat(good.astype(np.float64), sizes)
     share = np.repeat(1.0 / sizes, sizes) / len(sizes)  # every text counts the same
     followed = np.ones(len(label), dtype=bool)
     followed[lines.first[1:] - 1] = False
     one = np.flatnonzero(followed)
-    weights, tie = np.zeros(lines.features.shape[1]), np.zeros((2, 2))
+    weights, tie = np.zeros(features.shape[1]), np.zeros((2, 2))
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in (weights, tie)]
     for step in range(1, steps + 1):
         odds = features @ weights
@@ -157,45 +189,55 @@ def fit(lines: Lines, good: np.ndarray, steps: int = 300, rate: float = 0.1, pen
     return LineModel(weights, tie)
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = 6000, chain: int = 64) -> LineModel:
-    """Fit the model on texts of ``docs`` with a ``quality`` of 0 or 1 in ``labels``.
+#: Parts that labelled texts are dealt to by a hash of their id, for a sample of whole texts.
+PARTS = 10_000
+
 
-    If ``labels`` has more than ``sample`` rows, a part of about that size is used,
-    chosen by a hash of ``doc_id`` and so the same for any order of the input; of
-    each text up to ``chain`` lines from its start teach the model. This bounds
-    what is sent to the tasks and what comes to the driver. Rows with a null id or
-    label are left out. Raises ``ValueError`` if no text is left.
+def _sampled_parts(texts: DataFrame, sample: int, lines: int) -> list[int]:
+    """Parts with up to ``sample`` texts and ``lines`` lines in all; a part that no longer fits is passed over."""
+    n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
+    sizes = texts.groupBy("part").agg(F.count(F.lit(1)).alias("texts"), F.sum(n_lines).alias("lines"))
+    chosen = []
+    for row in sorted(sizes.collect()):
+        if row.texts <= sample and row.lines <= lines:
+            chosen.append(row.part)
+            sample, lines = sample - row.texts, lines - row.lines
+    return chosen
+
+
+def learn(docs: DataFrame, labels: DataFrame, sample: int = 6000, lines: int = 300_000) -> LineModel | None:
+    """Fit the model on whole texts of ``docs`` with a ``quality`` of 0 or 1 in ``labels``.
+
+    Up to about ``sample`` texts with up to ``lines`` lines in all teach the model, chosen by
+    a hash of ``doc_id`` and so the same for any order of the input. This bounds what comes to
+    the driver. Rows with a null id, label or text are left out. None if no text is left.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna()
-    share = min(1.0, sample / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = known.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    texts = docs.select("doc_id", "text").dropna().join(known, "doc_id")
+    chosen = texts.filter(F.col("part").isin(_sampled_parts(texts, sample, lines)))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in by_bytes(whole, "text"):
-                lines = line_features(batch["text"])
-                taken = [lines.features[a : min(b, a + chain)] for a, b in zip(lines.first, lines.first[1:])]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": batch["doc_id"],
-                        "quality": batch["quality"],
-                        "features": pa.array([t.astype("<f4").tobytes() for t in taken], pa.binary()),
-                    }
-                )
-
-    rows = texts.mapInArrow(described, "doc_id bigint, quality int, features binary").toArrow().sort_by("doc_id")
+                found = line_features(batch["text"])
+                own = [found.own[a:b].astype("<f4").tobytes() for a, b in zip(found.first, found.first[1:])]
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "quality": batch["quality"], "own": pa.array(own, pa.binary())})
+
+    rows = chosen.drop("part").mapInArrow(described, "doc_id bigint, quality int, own binary").toArrow().sort_by("doc_id")
     if not rows.num_rows:
-        raise ValueError("no labelled text to learn from")
-    width = line_features(pa.array([""])).features.shape[1]
-    chains = [np.frombuffer(f, dtype="<f4").reshape(-1, width) for f in rows["features"].to_pylist()]
+        return None
+    width = line_features(pa.array([""])).own.shape[1]
+    chains = [np.frombuffer(f, dtype="<f4").reshape(-1, width) for f in rows["own"].to_pylist()]
     first = np.concatenate([[0], np.cumsum([len(c) for c in chains])])
-    features = np.concatenate(chains).astype(np.float64)
-    return fit(Lines(features, np.ones(len(features)), first), rows["quality"].to_numpy())
+    own = np.concatenate(chains).astype(np.float64)
+    return fit(Lines(own, np.ones(len(own)), first), rows["quality"].to_numpy())
 
 
-def score_column(text: Column | str, model: LineModel) -> Column:
-    """Quality of each whole text between 0 and 1; null counts as empty."""
+def score_column(text: Column | str, model: LineModel | None) -> Column:
+    """Quality of each whole text between 0 and 1; null counts as empty. Without a model all have 0.5."""
+    if model is None:
+        return F.lit(0.5)
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -76,8 +76,31 @@ def test_line_classifier_on_held_out_texts(spark):
     held_out = [(scores[i] >= 0.5) == q for i, _, q in rows if i % 3 == 1]
     assert np.mean(held_out) > 0.97
     assert scores[900] == scores[901] and all(0 <= s <= 1 for s in scores.values())
-    with pytest.raises(ValueError):
-        line_quality.learn(docs, labels.limit(0))
+    assert line_quality.learn(docs, labels.limit(0)) is None
+    empty = docs.limit(0)
+    assert empty.select(line_quality.score_column("text", line_quality.learn(empty, labels))).count() == 0
+
+
+def test_the_end_of_a_long_text_teaches_too(spark):
+    """Bad texts are made up: long prose that only ends in junk."""
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 90) + ("\n" + junk(rng, 40) if i % 2 else ""), 1 - i % 2) for i in range(120)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id bigint, quality int")
+    model = line_quality.learn(docs, labels)
+    lines = line_quality.line_features(pa.array([prose(rng, 150) + "\n" + junk(rng, 60)]))
+    scores = model.line_scores(lines)
+    assert scores[:150].mean() > scores[150:].mean() + 0.3
+    # No sample of lines: texts that do not fit the bound are left out whole.
+    assert line_quality.learn(docs, labels, lines=50) is None
+
+
+def test_a_million_short_lines():
+    lines = line_quality.line_features(pa.array(["a b\n" * 1_000_000, "a b\n" * 3]))
+    rng = np.random.default_rng(2)
+    model = line_quality.LineModel(rng.normal(size=lines.features().shape[1]), rng.normal(size=(2, 2)))
+    scores = model.line_scores(lines)
+    assert scores[500_000] == pytest.approx(scores[400_000]) and scores[0] == pytest.approx(scores[1_000_001], abs=0.05)
 
 
 def test_marginals_match_all_labellings():
@@ -85,8 +108,9 @@ def test_marginals_match_all_labellings():
     rng = np.random.default_rng(1)
     texts = pa.array(["a b\nC D!!\n\n| |", "one", None, "x\ny\nz"])
     lines = line_quality.line_features(texts)
-    model = line_quality.LineModel(rng.normal(size=lines.features.shape[1]), rng.normal(size=(2, 2)))
-    odds = lines.features @ model.weights
+    model = line_quality.LineModel(rng.normal(size=lines.features().shape[1]), rng.normal(size=(2, 2)))
+    odds = lines.features() @ model.weights
+    assert lines.odds(model.weights) == pytest.approx(odds)
     got = model.line_scores(lines)
     assert np.diff(lines.first).tolist() == [4, 1, 1, 3]
     for start, end in zip(lines.first, lines.first[1:]):
@@ -118,5 +142,29 @@ def test_language(spark):
     assert np.mean(held_out) > 0.95
     assert [(got[i].lang, got[i].score) for i in (900, 901, 902)] == [("und", 0.0)] * 3
     assert got[903].lang == "en" and all(0 <= f.score <= 1 for f in got.values())
-    with pytest.raises(ValueError):
-        language.learn(docs.limit(0))
+    unknowing = language.learn(docs.limit(0))
+    assert {r.found.lang for r in docs.select(language.identify_column("text", unknowing).alias("found")).collect()} == {"und"}
+
+
+def test_language_scores_equal_direct_sums(spark, monkeypatch):
+    """Every n-gram counted by itself, with texts longer than what is held at once."""
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("ab cdé", k=n)) + "x" for n in (1, 2, 9, 500, 3000)]
+    docs = spark.createDataFrame([(t, lang) for t in texts for lang in ("p", "q")] + [("abc de", "p")], "text string, lang string")
+    model = language.learn(docs)
+    counts = {"p": Counter(), "q": Counter()}
+
+    def grams(text):
+        padded = f" {' '.join(text.lower().split())} "
+        return [padded[i : i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1)]
+
+    for row in docs.collect():
+        counts[row.lang].update(grams(row.text))
+    total = {lang: sum(c.values()) + 0.5 * language.BUCKETS for lang, c in counts.items()}
+    monkeypatch.setattr(language, "SLICE", 700)
+    found = language._identified(pa.array(texts), model).to_pylist()
+    for text, got in zip(texts, found):
+        odds = {lang: sum(np.log((counts[lang][g] + 0.5) / total[lang]) for g in grams(text)) for lang in counts}
+        best = max(odds, key=odds.get)
+        assert got["lang"] == best
+        assert got["score"] == pytest.approx(1 / sum(np.exp(o - odds[best]) for o in odds.values()), rel=1e-2)
