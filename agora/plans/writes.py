@@ -14,6 +14,7 @@ from agora.schema import (
     BATCH_SCHEMAS,
     FOLLOWS,
     FORUM_TABLES,
+    INSERT_ROWS,
     LIKES,
     QUESTION_SAVES,
     QUESTION_SUBMISSIONS,
@@ -21,16 +22,20 @@ from agora.schema import (
     REACTIONS,
     REPLY_SUBMISSIONS,
     SCHEMAS,
+    SCRIPT_SCHEMA,
     USER_SAVES,
     Forum,
 )
 from agora.session import scratch_path
 from agora.sources.loader import load_forum_tables as load_tables
+from agora.sources.scripts import run_script_job
 from agora.sources.tables import read_batch, read_forum, read_table, scan_forum, table_path
 
 
 # Catalog database that holds the loaded forum tables.
 STORE_DATABASE = "forum_store"
+# Catalog database of the forum that the insert script builds.
+SCRIPT_DATABASE = "forum_script"
 
 
 def _batch(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,6 +119,13 @@ def import_forum_batches(spark: SparkSession, folder: str) -> DataFrame:
     return scan_forum(Forum.from_tables({name: read_table(spark, path, name) for name, path in written.items()}))
 
 
+def run_insert_script(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the five tables that the insert script builds."""
+    script = spark.read.schema(SCRIPT_SCHEMA).parquet(table_path(folder, INSERT_ROWS))
+    written = run_script_job(script, scratch_path(spark, "script"), SCRIPT_DATABASE, inputs=[folder])
+    return scan_forum(Forum.from_tables({name: read_table(spark, written[name], name) for name in FORUM_TABLES}))
+
+
 def merge_duplicate_questions(spark: SparkSession, folder: str) -> DataFrame:
     """The questions that are left, with what was folded into them and what they now have."""
     f = read_forum(spark, folder)

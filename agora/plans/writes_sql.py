@@ -171,3 +171,30 @@ LEFT JOIN (SELECT question_id, COUNT(*) AS n FROM question_follows GROUP BY 1) f
 LEFT JOIN (SELECT question_id, COUNT(*) AS n FROM question_likes GROUP BY 1) l ON l.question_id = k.id
 GROUP BY k.into_id
 """
+
+RUN_INSERT_SCRIPT = """
+WITH u AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY statement_id, row_id) AS id FROM insert_rows WHERE table_name = 'users'
+), q0 AS (
+  SELECT r.*, (SELECT MIN(u.id) FROM u WHERE u.fname = r.user_fname AND u.statement_id < r.statement_id) AS author_id
+  FROM insert_rows r WHERE table_name = 'questions'
+), q AS (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY statement_id, row_id) AS id FROM q0
+  WHERE statement_id NOT IN (SELECT statement_id FROM q0 WHERE author_id IS NULL)
+), e0 AS (
+  SELECT r.*,
+    (SELECT MIN(u.id) FROM u WHERE u.fname = r.user_fname AND u.statement_id < r.statement_id) AS user_id,
+    (SELECT MIN(q.id) FROM q WHERE q.title = r.question_title AND q.statement_id < r.statement_id) AS question_id
+  FROM insert_rows r WHERE table_name IN ('question_follows', 'question_likes', 'replies')
+), e AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY table_name ORDER BY statement_id, row_id) AS id FROM e0
+  WHERE (table_name, statement_id) NOT IN (SELECT (table_name, statement_id) FROM e0 WHERE user_id IS NULL OR question_id IS NULL)
+)
+SELECT 'users' AS table_name, id, fname, lname, NULL AS title, NULL AS body, NULL AS author_id,
+       NULL AS user_id, NULL AS question_id, NULL AS parent_reply_id FROM u
+UNION ALL SELECT 'questions', id, NULL, NULL, title, body, author_id, NULL, NULL, NULL FROM q
+UNION ALL SELECT table_name, id, NULL, NULL, NULL, CASE WHEN table_name = 'replies' THEN body END, NULL, user_id, question_id,
+  (SELECT MIN(p.id) FROM e p WHERE e.table_name = 'replies' AND p.table_name = 'replies'
+     AND p.body = e.parent_body AND p.statement_id < e.statement_id)
+FROM e
+"""

@@ -93,6 +93,15 @@ BATCH_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# A script of insert statements; its rows name what they refer to.
+INSERT_ROWS = "insert_rows"
+SCRIPT_SCHEMA = _struct(
+    ("row_id", T.LongType()),
+    ("statement_id", T.LongType()),
+    ("table_name", T.StringType()),
+    *((name, T.StringType()) for name in ("fname", "lname", "title", "body", "user_fname", "question_title", "parent_body")),
+)
+
 # Which table a reaction of each kind is stored in.
 REACTION_TABLES = {"like": LIKES, "follow": FOLLOWS}
 

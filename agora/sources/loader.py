@@ -14,17 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.schema import FORUM_TABLES, REQUIRED_COLUMNS, SCHEMAS, conform
-from agora.sources.tables import drop_tables, register_table
+from agora.sources.tables import create_tables, drop_tables
 
 
+#: Repeated ids that are sent to every task; more are joined by a shuffle.
+FEW_REPEATED_IDS = 1_000_000
+
 QUARANTINE_SCHEMA = "table_name string, id bigint, reason string"
 
 
 def classify_rows(raw: DataFrame, table_name: str) -> DataFrame:
     """Add ``reason``: null when the row is kept, else why it is rejected.
 
-    Repeated ids are found with a per-id count joined back on the id; the
-    count side has one row per id, so a hot id only skews one join side.
+    Repeated ids are found on the id column alone. Few of them travel to the rows, so
+    that texts are not shuffled; many are joined as a table.
     """
     df = conform(raw, SCHEMAS[table_name])
     repeated = (
@@ -33,7 +36,10 @@ def classify_rows(raw: DataFrame, table_name: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("__rows"))
         .filter("__rows > 1")
         .select("id", F.lit(True).alias("__repeated"))
+        .checkpoint()
     )
+    if repeated.count() <= FEW_REPEATED_IDS:
+        repeated = F.broadcast(repeated)
     flagged = df.join(repeated, "id", "left")
     reason = F.when(F.col("id").isNull(), F.lit("null_id")).when(
         F.col("__repeated").isNotNull(), F.lit("duplicate_id")
@@ -51,28 +57,23 @@ def load_forum_tables(
 ) -> DataFrame:
     """Load raw Parquet at ``sources[table]`` into ``dest/<table>``; quarantine the rest.
 
-    Drops the five catalog tables in ``database`` (when given) before writing
-    and recreates them over the written files, so a re-run replaces the store
-    rather than appending. Returns ``(table_name, rows_written,
+    Once all are written, the five catalog tables in ``database`` (when given) are
+    dropped and created anew over the written files: a re-run replaces the store
+    rather than appending, and a stopped run leaves the old one. Returns ``(table_name, rows_written,
     rows_rejected)`` read back from what was written.
     """
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{dest}/_catalog'")
-        drop_tables(spark, database)
     summaries = []
     for name in FORUM_TABLES:
         if sources[name].rstrip("/").startswith(dest.rstrip("/") + "/"):
             raise ValueError(f"source {sources[name]} lies inside the destination {dest}")
         raw = spark.read.schema(SCHEMAS[name]).parquet(sources[name])
-        classified = classify_rows(raw, name).checkpoint(eager=True)
+        classified = classify_rows(raw, name)
         kept_path = f"{dest}/{name}"
         quarantine_path = f"{dest}/_quarantine/{name}"
         classified.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(kept_path)
         classified.filter(F.col("reason").isNotNull()).select(
             F.lit(name).alias("table_name"), "id", "reason"
         ).write.mode("overwrite").parquet(quarantine_path)
-        if database:
-            register_table(spark, name, kept_path, database)
         written = spark.read.schema(SCHEMAS[name]).parquet(kept_path).select(
             F.lit(1).alias("__written"), F.lit(0).alias("__rejected")
         )
@@ -86,4 +87,8 @@ def load_forum_tables(
                 F.coalesce(F.sum("__rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"),
             )
         )
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{dest}/_catalog'")
+        drop_tables(spark, database)
+        create_tables(spark, dest, database)
     return reduce(lambda a, b: a.unionByName(b), summaries)

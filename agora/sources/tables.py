@@ -60,27 +60,17 @@ def drop_tables(spark: SparkSession, database: str | None = None) -> None:
 
 
 def create_tables(spark: SparkSession, location: str, database: str | None = None) -> None:
-    """Create the five tables, empty and typed, as Parquet tables under ``location``.
+    """Create the five tables, typed, over the Parquet files in ``location``.
 
-    Fails if one of them already exists, as a plain CREATE TABLE does.
+    A table without files there starts empty. Fails if one of them already exists in
+    the catalog, as a plain CREATE TABLE does.
     """
     for name in FORUM_TABLES:
         path = f"{location.rstrip('/')}/{name}"
-        spark.createDataFrame([], SCHEMAS[name]).write.mode("errorifexists").parquet(path)
+        spark.createDataFrame([], SCHEMAS[name]).write.mode("ignore").parquet(path)
         spark.catalog.createTable(
             _qualified(database, name).replace("`", ""),
             path=path,
             source="parquet",
             schema=SCHEMAS[name],
         )
-
-
-def register_table(
-    spark: SparkSession, name: str, path: str, database: str | None = None
-) -> None:
-    """Point catalog table ``name`` at Parquet files already written at ``path``."""
-    qualified = _qualified(database, name)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(
-        qualified.replace("`", ""), path=path, source="parquet", schema=SCHEMAS[name]
-    )

@@ -20,6 +20,7 @@ FORUM_AND_BATCHES = (
     "reply_submissions",
     "question_saves",
     "reactions",
+    "insert_rows",
 )
 
 
