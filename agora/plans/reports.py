@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import answerers, checks, filters, metrics, relations, titles, trends
+from agora.operators import answerers, checks, filters, metrics, relations, search, titles, trends
 from agora.schema import QUESTION_SUBMISSIONS, REACTIONS, USER_SAVES
 from agora.sources.tables import read_batch, read_forum, scan_forum, table_path
 
@@ -297,6 +297,13 @@ def trending_questions(spark: SparkSession, folder: str) -> DataFrame:
     return trends.trending_questions(read_forum(spark, folder).questions, reactions, n=TOP)
 
 
+def search_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten threads that best match the words of each submitted title."""
+    f = read_forum(spark, folder)
+    submissions = read_batch(spark, table_path(folder, QUESTION_SUBMISSIONS), QUESTION_SUBMISSIONS)
+    return search.search_questions(f.questions, f.replies, submissions)
+
+
 def suggest_existing_questions(spark: SparkSession, folder: str) -> DataFrame:
     submissions = read_batch(spark, table_path(folder, QUESTION_SUBMISSIONS), QUESTION_SUBMISSIONS)
     return titles.suggest_existing_questions(read_forum(spark, folder).questions, submissions)

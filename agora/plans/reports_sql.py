@@ -423,3 +423,31 @@ SELECT submission_id, CAST(rank AS INTEGER) AS rank, question_id, title, similar
 FROM ranked JOIN questions ON id = question_id
 WHERE rank <= 5
 """
+
+SEARCH_QUESTIONS = r"""
+WITH texts AS (
+  SELECT id AS question_id, title AS text FROM questions
+  UNION ALL SELECT id, body FROM questions
+  UNION ALL SELECT r.question_id, r.body FROM replies r WHERE r.question_id IN (SELECT id FROM questions)
+), words AS (
+  SELECT question_id, UNNEST(regexp_extract_all(LOWER(text), '[\p{L}\p{M}\p{Nd}]+')) AS word FROM texts
+), lengths AS (
+  SELECT q.id AS question_id, COUNT(w.word) AS length FROM questions q LEFT JOIN words w ON w.question_id = q.id GROUP BY q.id
+), postings AS (
+  SELECT question_id, word, COUNT(*) AS f FROM words GROUP BY ALL
+), known AS (
+  SELECT word, COUNT(*) AS n FROM postings GROUP BY word HAVING COUNT(*) <= (SELECT COUNT(*) FROM questions) / 20
+), asked AS (
+  SELECT DISTINCT submission_id, UNNEST(regexp_extract_all(LOWER(title), '[\p{L}\p{M}\p{Nd}]+')) AS word
+  FROM question_submissions
+), scores AS (
+  SELECT submission_id, question_id, ROUND(SUM(
+    LN(1 + ((SELECT COUNT(*) FROM questions) - n + 0.5) / (n + 0.5))
+      * 2.2 * f / (f + 0.3 + 0.9 * length / (SELECT AVG(length) FROM lengths))), 6) AS score
+  FROM asked JOIN known USING (word) JOIN postings USING (word) JOIN lengths USING (question_id)
+  GROUP BY submission_id, question_id
+), ranked AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY submission_id ORDER BY score DESC, question_id) AS INTEGER) AS rank FROM scores
+)
+SELECT submission_id, rank, question_id, title, score FROM ranked JOIN questions ON id = question_id WHERE rank <= 10
+"""

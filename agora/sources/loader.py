@@ -13,13 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.functions.sizes import broadcast_if_few
 from agora.schema import FORUM_TABLES, REQUIRED_COLUMNS, SCHEMAS, conform
 from agora.sources.tables import create_tables, drop_tables
 
 
-#: Repeated ids that are sent to every task; more are joined by a shuffle.
-FEW_REPEATED_IDS = 1_000_000
-
 QUARANTINE_SCHEMA = "table_name string, id bigint, reason string"
 
 
@@ -38,9 +36,7 @@ def classify_rows(raw: DataFrame, table_name: str) -> DataFrame:
         .select("id", F.lit(True).alias("__repeated"))
         .checkpoint()
     )
-    if repeated.count() <= FEW_REPEATED_IDS:
-        repeated = F.broadcast(repeated)
-    flagged = df.join(repeated, "id", "left")
+    flagged = df.join(broadcast_if_few(repeated), "id", "left")
     reason = F.when(F.col("id").isNull(), F.lit("null_id")).when(
         F.col("__repeated").isNotNull(), F.lit("duplicate_id")
     )
