@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.functions import approx
-from agora.operators import metrics, social, threads
+from agora.operators import metrics, rings, social, threads
 from agora.sources.tables import read_forum
 
 
@@ -45,6 +45,12 @@ def co_liked_question_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return social.co_liked_question_pairs(read_forum(spark, folder).likes, 100)
 
 
+def find_like_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who like each other's questions, with how tightly they are woven together."""
+    f = read_forum(spark, folder)
+    return rings.find_like_rings(f.questions, f.likes)
+
+
 def approx_distinct_likers(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_distinct_likers(read_forum(spark, folder).likes)
 

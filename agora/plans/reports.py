@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import answerers, checks, filters, metrics, relations, search, titles, trends
-from agora.schema import QUESTION_SUBMISSIONS, REACTIONS, USER_SAVES
+from agora.operators import answerers, checks, filters, history, metrics, relations, search, titles, trends
+from agora.schema import QUESTION_SAVES, QUESTION_SUBMISSIONS, REACTIONS, USER_SAVES
 from agora.sources.tables import read_batch, read_forum, scan_forum, table_path
 
 SAMPLE_FNAME = "Kavrin"
@@ -304,6 +304,12 @@ def search_questions(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_questions(f.questions, f.replies, submissions)
 
 
+def question_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every question and the likes and follows it drew while it stood."""
+    saves, reactions = (read_batch(spark, table_path(folder, name), name) for name in (QUESTION_SAVES, REACTIONS))
+    return history.question_history(read_forum(spark, folder).questions, saves, reactions)
+
+
 def suggest_existing_questions(spark: SparkSession, folder: str) -> DataFrame:
     submissions = read_batch(spark, table_path(folder, QUESTION_SUBMISSIONS), QUESTION_SUBMISSIONS)
     return titles.suggest_existing_questions(read_forum(spark, folder).questions, submissions)

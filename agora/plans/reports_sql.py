@@ -451,3 +451,24 @@ WITH texts AS (
 )
 SELECT submission_id, rank, question_id, title, score FROM ranked JOIN questions ON id = question_id WHERE rank <= 10
 """
+
+QUESTION_HISTORY = """
+WITH edits AS (
+  SELECT DISTINCT s.* FROM question_saves s JOIN questions q ON q.id = s.question_id WHERE s.author_id IS NOT NULL
+), versions AS (
+  SELECT id AS question_id, 1 AS version, title, body, author_id, NULL::TIMESTAMPTZ AS valid_from FROM questions
+  UNION ALL
+  SELECT question_id, 1 + ROW_NUMBER() OVER (PARTITION BY question_id ORDER BY requested_at, request_id),
+         title, body, author_id, requested_at FROM edits
+), standing AS (
+  SELECT *, LEAD(valid_from) OVER (PARTITION BY question_id ORDER BY version) AS valid_to FROM versions
+), reacted AS (
+  SELECT DISTINCT * FROM reactions WHERE user_id IS NOT NULL
+)
+SELECT v.question_id, CAST(version AS INTEGER) AS version, title, body, author_id,
+       CAST(valid_from AS TIMESTAMP) AS valid_from, CAST(valid_to AS TIMESTAMP) AS valid_to,
+       COUNT(*) FILTER (kind = 'like') AS num_likes, COUNT(*) FILTER (kind = 'follow') AS num_follows
+FROM standing v LEFT JOIN reacted r ON r.question_id = v.question_id
+  AND (valid_from IS NULL OR occurred_at >= valid_from) AND (valid_to IS NULL OR occurred_at < valid_to)
+GROUP BY ALL
+"""
