@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from agora.functions.days import utc_day
 from agora.functions.ordering import number_rows, top_n
 from agora.operators.writes import complete_reaction, largest_id, lookup_first
-from agora.schema import BATCH_SCHEMAS, SCHEMAS
+from agora.schema import BATCH_SCHEMAS, QUESTIONS, SCHEMAS
 
 
 def read_stream(
@@ -343,7 +343,8 @@ def streaming_question_submissions(
 
     Retried submissions are dropped by the state store; each batch looks authors
     up in the fixed users table. Ids follow the order of submission ids, whatever
-    the order of arrival, so they are given by ``current_submission_outcomes``.
+    the order of arrival, so they are given by ``current_submission_outcomes`` and
+    ``publish_questions``.
     Rejected submissions also go to ``quarantine`` as they came.
     """
 
@@ -376,3 +377,17 @@ def current_submission_outcomes(spark: SparkSession, questions: DataFrame, outpu
     rejected = known.filter("NOT accepted").withColumn("question_id", F.lit(None).cast("bigint"))
     columns = ["submission_id", "accepted", "question_id", "author_id", "title", "body"]
     return accepted.select(*columns).unionByName(rejected.select(*columns))
+
+
+def publish_questions(spark: SparkSession, questions: DataFrame, output: str) -> str:
+    """Write the questions table with all submissions accepted so far appended; gives where it lies.
+
+    ``questions`` is the table that the stream began with. The written one is replaced as a
+    whole, so repeating this after a stop adds nothing twice.
+    """
+    accepted = current_submission_outcomes(spark, questions, output).filter("accepted")
+    columns = SCHEMAS[QUESTIONS].names
+    written = f"{output}/questions"
+    appended = questions.select(columns).union(accepted.withColumnRenamed("question_id", "id").select(columns))
+    appended.write.mode("overwrite").parquet(written)
+    return written

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from agora.operators import metrics, writes
-from agora.schema import FOLLOWS, LIKES, QUESTION_SUBMISSIONS, USER_SAVES
-from agora.sources.tables import read_batch, read_forum, table_path
+from agora.plans import streams
+from agora.schema import FOLLOWS, LIKES, QUESTION_SUBMISSIONS, QUESTIONS, USER_SAVES
+from agora.sources.tables import read_batch, read_forum, read_table, table_path
 from agora.streaming import jobs
 from tests.helpers import rows_of
 
@@ -128,3 +129,20 @@ def test_question_submissions_get_the_same_ids_in_any_arrival_order(spark, data_
     want = writes.import_question_submissions(forum.users, forum.questions, subs)
     cols = ["submission_id", "accepted", "question_id", "author_id", "title", "body"]
     assert rows_of(got, cols) == rows_of(want, cols)
+    stored = read_table(spark, jobs.publish_questions(spark, forum.questions, paths.output), QUESTIONS)
+    assert stored.count() == forum.questions.count() + want.filter("accepted").count()
+    appended = stored.join(forum.questions, "id", "left_anti").withColumnRenamed("id", "question_id")
+    assert rows_of(appended, cols[2:]) == rows_of(want.filter("accepted"), cols[2:])
+
+
+def test_a_ready_made_stream_goes_on_where_it_was(spark, data_root, tmp_path):
+    """With a lasting folder a second run reads nothing again and gives the same result."""
+    folder = str(data_root / "odd")
+    spark.conf.set(streams.STREAMS_DIR, str(tmp_path / "streams"))
+    try:
+        runs = [streams.streaming_like_counts(spark, folder) for _ in range(2)]
+        (job,) = (tmp_path / "streams").iterdir()
+        assert len(list((job / "out" / "changes").glob("batch_id=*"))) == 1
+        assert rows_of(runs[0], runs[0].columns) == rows_of(runs[1], runs[0].columns)
+    finally:
+        spark.conf.unset(streams.STREAMS_DIR)
