@@ -160,13 +160,15 @@ def _without(words: Words, removed: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
 
 
-def drop_repeats(docs: DataFrame, window: int = 50, slots: int | None = None) -> DataFrame:
+def drop_repeats(
+    docs: DataFrame, window: int = 50, slots: int | None = None, counts: tuple[str, str] = ("n_words", "n_removed")
+) -> DataFrame:
     """``docs`` without the words of passages that a smaller ``doc_id`` has.
 
     A word goes if some ``window`` consecutive words around it, as they are in the
     input, also occur in a row with a smaller ``doc_id``. White space after it goes
-    too; texts that lose nothing are unchanged. Adds ``n_words`` (before) and
-    ``n_removed``. All rows and columns stay. Null texts stay null and have no words;
+    too; texts that lose nothing are unchanged. Adds how many words a text had and lost, in
+    columns named by ``counts``, which replace columns of these names. All rows and other columns stay. Null texts stay null and have no words;
     rows without ``doc_id`` neither lose words nor take them from others; of repeated
     rows neither is smaller. Names that begin with two underscores are reserved.
 
@@ -174,6 +176,7 @@ def drop_repeats(docs: DataFrame, window: int = 50, slots: int | None = None) ->
     each shuffle partition; one part must fit in a task's memory. The input should
     give the same rows in the same order when it is read again, as files do.
     """
+    docs = docs.drop(*counts)
     block = window // 2
     slots = slots or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = docs.mapInArrow(_slices, "slice bigint, documents binary").repartition("slice")
@@ -225,8 +228,8 @@ def drop_repeats(docs: DataFrame, window: int = 50, slots: int | None = None) ->
                 total = np.r_[0, np.cumsum(removed)]
                 text = pc.if_else(batch["text"].is_null(), None, _without(words, removed))
                 columns = [text if name == "text" else batch[name] for name in batch.schema.names]
-                counts = [pa.array(np.diff(words.first)), pa.array(np.diff(total[words.first]))]
-                yield pa.RecordBatch.from_arrays([*columns, *counts], names=[*batch.schema.names, "n_words", "n_removed"])
+                sizes = [pa.array(np.diff(words.first)), pa.array(np.diff(total[words.first]))]
+                yield pa.RecordBatch.from_arrays([*columns, *sizes], names=[*batch.schema.names, *counts])
 
     def answered(asked: DataFrame, answer: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
         found = asked.repartition("slot").sortWithinPartitions("slot").mapInArrow(answer, "slice bigint, found binary")
@@ -234,5 +237,5 @@ def drop_repeats(docs: DataFrame, window: int = 50, slots: int | None = None) ->
 
     anchored = answered(slices.mapInArrow(ask_blocks, _DEALT_SQL), _shared_anchors)
     repeated = answered(anchored.mapInArrow(ask_windows, _DEALT_SQL), _earlier_elsewhere)
-    more = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
+    more = [T.StructField(name, T.LongType()) for name in counts]
     return repeated.mapInArrow(remove, T.StructType([*docs.schema.fields, *more]))

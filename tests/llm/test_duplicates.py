@@ -88,15 +88,16 @@ def test_near_duplicate_groups(spark):
 
 
 def direct_runs(texts, shortest):
-    """Texts without line runs whose beginning stands earlier, by id and place."""
+    """Texts without line runs of at least ``shortest`` lines that stand earlier, by id and place."""
     first, gone = {}, {i: set() for i in texts}
     for i in sorted(texts):
         filled = [(n, line) for n, line in enumerate((texts[i] or "").split("\n")) if line.strip(" ")]
-        for at in range(len(filled) - shortest + 1):
-            key = tuple(line for _, line in filled[at : at + shortest])
-            doc, place = first.setdefault(key, (i, at))
-            if doc != i or at - place >= shortest:
-                gone[i].update(range(filled[at][0], filled[at + shortest - 1][0] + 1))
+        for at in range(len(filled)):
+            for end in range(at + shortest, len(filled) + 1):  # a longer run also takes the empty lines inside it
+                key = tuple(line for _, line in filled[at:end])
+                doc, place = first.setdefault(key, (i, at))
+                if doc != i or at - place >= len(key):
+                    gone[i].update(range(filled[at][0], filled[end - 1][0] + 1))
     return {i: None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if n not in gone[i]) for i, t in texts.items()}
 
 
@@ -205,3 +206,31 @@ def test_hashes_survive_packing():
     values = np.unique(np.random.default_rng(0).integers(0, 1 << 63, 1000).astype(np.uint64) * np.uint64(2))
     assert (repeats.from_bytes(repeats.to_bytes(values)) == values).all()
     assert len(repeats.from_bytes(repeats.to_bytes(values[:0]))) == 0
+
+
+def test_very_long_line_runs(spark):
+    """Runs of many more lines than are needed, repeated whole, in part and with a change."""
+    passage = [f"verse {i}" for i in range(70)]
+    texts = {
+        1: ["start", *passage, "end"],
+        2: [*passage, "other end"],
+        3: ["x", *passage[5:41], "y", *passage[41:43], "z"],
+        4: [*passage[:33], "changed", *passage[34:]],
+        5: passage[60:] + passage[:20],
+    }
+    texts = {i: "\n".join(lines) for i, lines in texts.items()}
+    docs = spark.createDataFrame([*texts.items()], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in line_runs.drop_repeated_runs(docs).collect()}
+    assert got == direct_runs(texts, 4)
+    assert got[2] == "other end" and got[3] == "x\ny\nverse 41\nverse 42\nz" and got[4] == "changed" and got[5] == ""
+
+
+def test_columns_named_like_counts(spark):
+    names = ["spans", "n_lines", "n_removed", "n_words", "at", "rank", "slice", "found"]
+    text = "\n".join(f"one of {i} lines that stand in both of the documents here" for i in range(9))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id bigint, text string").select("*", *[F.lit("own").alias(n) for n in names])
+    for cut, counts in ((line_runs.drop_repeated_runs, ("n_lines", "n_removed")), (repeats.drop_repeats, ("n_words", "n_removed"))):
+        replaced = cut(docs).collect()
+        assert sorted((r.doc_id, r.text, r[counts[1]] > 0, r.spans) for r in replaced) == [(1, text, False, "own"), (2, "", True, "own")]
+        beside = cut(docs, counts=("before", "gone"))
+        assert beside.columns == [*docs.columns, "before", "gone"] and {r[n] for r in beside.collect() for n in names} == {"own"}
