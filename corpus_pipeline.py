@@ -14,6 +14,9 @@ from agora.llm import bpe, line_quality, line_runs, packing, repeats, simhash
 from agora.llm.queries import END_OF_TEXT, tokenizer_file
 from agora.session import scratch_path
 
+#: Names for what stages count, which no column of the documents has.
+COUNTS = ("__before", "__removed")
+
 
 def _with_text_of(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with the length of the text brought up to date."""
@@ -28,7 +31,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete runs of lines that an earlier document has; all documents stay."""
-    return _with_text_of(line_runs.drop_repeated_runs(docs), docs)
+    return _with_text_of(line_runs.drop_repeated_runs(docs, counts=COUNTS), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +48,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete passages of 50 words or more that a smaller ``doc_id`` has; all documents stay."""
-    return _with_text_of(repeats.drop_repeats(docs, window=50), docs)
+    return _with_text_of(repeats.drop_repeats(docs, window=50, counts=COUNTS), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
