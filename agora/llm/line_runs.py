@@ -2,16 +2,16 @@
 
 The corpus is read as one sequence of line ids for each document. A suffix array
 over all of them brings equal runs together: suffixes are sorted by their first
-line, then by the first two, four, eight and so on, by pairing the rank of a suffix with
-that of the suffix which starts where the first one's known part ends, until no two are
-equal. Suffixes of equal rank form a longest-common-prefix interval: they begin with the
-same run. All but the first of them begin with a later copy, and overlapping copies in a
-text join into maximal repeated runs.
+line, then by the first two, then four, by pairing the rank of a suffix with that
+of the suffix which starts where the first one's known part ends. Suffixes of
+equal rank form a longest-common-prefix interval.
 
 A repeated run is worth deleting if it has enough lines or enough characters, so
-a long line goes alone and a short stock phrase stays. Runs below that number of lines
-are found as the union of the shortest ones inside them that are enough by themselves:
-from any of their lines, either those that follow or those up to the end are.
+a long line goes alone and a short stock phrase stays. The intervals of every depth
+up to that number of lines are kept, and each run is found as the union of the
+shortest ones inside it that are enough by themselves: from any of its lines, either
+those that follow or those up to its end are. Overlapping copies in a text join into
+maximal repeated runs, so sorting deeper would not change what is deleted.
 
 A rank belongs to a distinct pair, so pairs are counted before they are sorted and
 a line that a third of all documents share is one row there. Suffixes whose pair
@@ -55,11 +55,11 @@ def suffixes(docs: DataFrame) -> DataFrame:
 
 
 def repeated_runs(rows: DataFrame, doublings: int, chars: int) -> DataFrame:
-    """``(doc_id, version, at, line, last, n, run)``: runs worth deleting that occur again.
+    """``(doc_id, version, at, line, last, n, run)``: shortest runs worth deleting that occur again.
 
-    These have ``2 ** doublings`` lines, or twice, four times, ... as many, or fewer lines with
-    ``chars`` characters that would not have these without their first or without their last
-    line, except that two lines are given even if each is enough. ``n`` counts the lines, ``line`` and
+    These have ``2 ** doublings`` lines or ``chars`` characters and would have neither
+    without their first or without their last line, except that two lines are
+    given even if each is enough. ``n`` counts the lines, ``line`` and
     ``last`` are the first and the last of them; runs of equal ``n`` and ``run`` are equal.
     """
     longest = 1 << doublings
@@ -74,8 +74,7 @@ def repeated_runs(rows: DataFrame, doublings: int, chars: int) -> DataFrame:
     runs = of_lines(1, known.filter((F.col("chars") >= chars) | F.lit(longest == 1)))
     # From each line on, the fewest lines that are enough. Where a line between is missing here, no run goes on.
     enough = [F.when(F.sum("chars").over(order.rowsBetween(0, n - 1)) >= chars, n) for n in range(1, longest)]
-    depth = 1
-    while depth < longest or not known.isEmpty():
+    for depth in (1 << d for d in range(doublings)):
         pairs = (
             known.withColumn("least", F.coalesce(*enough, F.lit(longest)))
             .withColumn("__next", F.lead(F.struct("at", "rank", "last", "least"), 1).over(order))
@@ -97,8 +96,7 @@ def repeated_runs(rows: DataFrame, doublings: int, chars: int) -> DataFrame:
             "doc_id", "version", "at", "line", "last", "least", "most", F.col("__rank").alias("rank")
         )
         known = known.checkpoint()
-        worth = F.lit(2 * depth >= longest) | F.lit(2 * depth).between(F.col("least"), F.col("most"))
-        runs = runs.union(of_lines(2 * depth, known.filter(worth)))
+        runs = runs.union(of_lines(2 * depth, known.filter(F.lit(2 * depth).between(F.col("least"), F.col("most")))))
         # Two beginnings that overlap tell runs of a length between this depth and the next apart.
         for n in range(2 * depth + 1, min(4 * depth, longest)):
             shift = n - 2 * depth
@@ -106,7 +104,6 @@ def repeated_runs(rows: DataFrame, doublings: int, chars: int) -> DataFrame:
             both = both.filter((F.col("__next.at") == F.col("at") + shift) & F.lit(n).between(F.col("least"), F.col("most")))
             both = both.withColumn("last", F.col("__next.last")).withColumn("__run", F.xxhash64("rank", "__next.rank"))
             runs = runs.union(of_lines(n, both, "__run"))
-        depth *= 2
     return runs
 
 
