@@ -205,7 +205,7 @@ def _sampled_parts(texts: DataFrame, sample: int, lines: int) -> list[int]:
     return chosen
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = 6000, lines: int = 300_000) -> LineModel | None:
+def learn(docs: DataFrame, labels: DataFrame, sample: int = 6000, lines: int = 30_000) -> LineModel | None:
     """Fit the model on whole texts of ``docs`` with a ``quality`` of 0 or 1 in ``labels``.
 
     Up to about ``sample`` texts with up to ``lines`` lines in all teach the model, chosen by
