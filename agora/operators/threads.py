@@ -270,32 +270,51 @@ def _thread_steps(depths: DataFrame, replies: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), finished_pieces)
 
 
+def _counts_below(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(id, descendants)`` of replies in threads that have answers, and the ids on or below loops.
+
+    In each round a reply hands the number of replies it has met to the ancestor that
+    its pointer has reached, then the pointer jumps twice as far: round k counts
+    those 2^k to 2^(k+1) - 1 steps below. Only replies whose walk goes on are kept.
+    """
+    links = reply_links(replies).filter("parent_exists")
+    active = _settle(links.select("id", F.col("parent").alias("ptr"), F.lit(1).cast("bigint").alias("met")))
+    pieces, before, left = [], None, active.count()
+    # A round that finishes nobody leaves only replies on or below loops.
+    while left and left != before:
+        pieces.append(_settle(active.groupBy(F.col("ptr").alias("id")).agg(F.sum("met").alias("more"))))
+        target = active.select(F.col("id").alias("ptr"), F.col("ptr").alias("next"))
+        active = _settle(
+            active.join(target, "ptr", "inner")
+            .join(pieces[-1], "id", "left")
+            .select("id", F.col("next").alias("ptr"), (F.col("met") + F.coalesce("more", F.lit(0))).alias("met"))
+        )
+        before, left = left, active.count()
+    looping = active.select("id")
+    if not pieces:
+        return active.select("id", F.col("met").alias("descendants")), looping
+    found = reduce(lambda a, b: a.union(b), pieces).join(looping, "id", "left_anti")
+    return found.groupBy("id").agg(F.sum("more").alias("descendants")), looping
+
+
 def reply_descendant_counts(replies: DataFrame) -> DataFrame:
     """``(reply_id, direct_children, descendants)`` for every reply.
 
     Descendants are the distinct replies that reach this one by walking
     parent links; loop members count each other, never themselves.
 
-    In a thread they are the replies entered between entering and leaving this one.
-    Only on and below loops, where there is no such order, are pairs built.
+    Threads are added up without building pairs; only on and below loops, where
+    a walk meets the same reply again and again, are pairs built.
     """
     ids = replies.select(F.col("id").alias("reply_id")).filter(F.col("reply_id").isNotNull())
     children = edge_counts(replies.filter(F.col("parent_reply_id").isNotNull()), "parent_reply_id", "direct_children")
-    depths = reply_depths(replies)
-    threads = depths.filter(F.col("depth").isNotNull())
-    looping = depths.filter(F.col("depth").isNull()).select(F.col("reply_id").alias("id"))
-    entered = F.sum(F.when(F.col("leave"), -F.col("w")).otherwise(F.col("w")))
-    below = reduce(
-        lambda a, b: a.union(b),
-        [
-            _thread_steps(threads, replies).groupBy(F.col("node").alias("reply_id")).agg((entered - 1).alias("descendants")),
-            threads.groupBy(F.col("root_id").alias("reply_id")).agg((F.count(F.lit(1)) - 1).alias("descendants")),
-            edge_counts(reply_ancestor_pairs(replies.join(looping, "id", "left_semi")), "ancestor_id", "descendants"),
-        ],
-    )
+    below, looping = _counts_below(replies)
+    if not looping.isEmpty():
+        pairs = reply_ancestor_pairs(replies.join(looping, "id", "left_semi"))
+        below = below.union(edge_counts(pairs, "ancestor_id", "descendants"))
     return (
         ids.join(children.withColumnRenamed("parent_reply_id", "reply_id"), "reply_id", "left")
-        .join(below, "reply_id", "left")
+        .join(below.withColumnRenamed("id", "reply_id"), "reply_id", "left")
         .select(
             "reply_id",
             F.coalesce("direct_children", F.lit(0)).cast("bigint").alias("direct_children"),

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.functions import approx
-from agora.operators import metrics, rings, social, threads
+from agora.operators import metrics, pages, rings, social, threads
+from agora.session import scratch_path
 from agora.sources.tables import read_forum
 
 
@@ -67,3 +68,10 @@ def approx_likes_per_question_quantiles(spark: SparkSession, folder: str) -> Dat
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     f = read_forum(spark, folder)
     return approx.approx_active_users(f.questions, f.replies, f.follows, f.likes)
+
+
+def publish_thread_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every question as pages of 50 replies in reading order, written as a table."""
+    out = scratch_path(spark, "thread-pages")
+    pages.thread_pages(read_forum(spark, folder), size=50).write.parquet(out)
+    return spark.read.parquet(out)

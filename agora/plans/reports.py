@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import answerers, checks, filters, history, metrics, relations, search, titles, trends
-from agora.schema import QUESTION_SAVES, QUESTION_SUBMISSIONS, REACTIONS, USER_SAVES
+from agora.operators import answerers, checks, digests, filters, history, metrics, relations, search, titles, trends
+from agora.schema import QUESTION_SAVES, QUESTION_SUBMISSIONS, REACTIONS, REPLY_SUBMISSIONS, USER_SAVES
 from agora.sources.tables import read_batch, read_forum, scan_forum, table_path
 
 SAMPLE_FNAME = "Kavrin"
@@ -318,3 +318,9 @@ def suggest_existing_questions(spark: SparkSession, folder: str) -> DataFrame:
 def rank_answerers(spark: SparkSession, folder: str) -> DataFrame:
     f = read_forum(spark, folder)
     return answerers.rank_answerers(f.users, f.questions, f.replies)
+
+
+def follower_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """What the waiting replies bring to each follower of a question."""
+    submissions = read_batch(spark, table_path(folder, REPLY_SUBMISSIONS), REPLY_SUBMISSIONS)
+    return digests.follower_digest(read_forum(spark, folder), submissions)

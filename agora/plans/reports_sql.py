@@ -472,3 +472,21 @@ FROM standing v LEFT JOIN reacted r ON r.question_id = v.question_id
   AND (valid_from IS NULL OR occurred_at >= valid_from) AND (valid_to IS NULL OR occurred_at < valid_to)
 GROUP BY ALL
 """
+
+FOLLOWER_DIGEST = """
+WITH news AS (
+  SELECT s.submission_id, s.submitted_at, q.question_id, u.author_id
+  FROM (SELECT DISTINCT submission_id, question_title, author_fname, submitted_at FROM reply_submissions) s
+  JOIN (SELECT title, MIN(id) AS question_id FROM questions GROUP BY title) q ON q.title = s.question_title
+  JOIN (SELECT fname, MIN(id) AS author_id FROM users GROUP BY fname) u ON u.fname = s.author_fname
+),
+followers AS (SELECT DISTINCT user_id, question_id FROM question_follows WHERE user_id IN (SELECT id FROM users)),
+ranked AS (
+  SELECT f.user_id, f.question_id, n.submitted_at, n.author_id,
+         COUNT(*) OVER (PARTITION BY f.user_id, f.question_id) AS num_new,
+         ROW_NUMBER() OVER (PARTITION BY f.user_id, f.question_id ORDER BY n.submitted_at DESC, n.submission_id DESC) AS place
+  FROM followers f JOIN news n ON n.question_id = f.question_id AND n.author_id != f.user_id
+)
+SELECT r.user_id, r.question_id, q.title, r.num_new, CAST(r.submitted_at AS TIMESTAMP) AS last_reply_at, r.author_id AS last_user_id
+FROM ranked r JOIN questions q ON q.id = r.question_id WHERE r.place = 1
+"""

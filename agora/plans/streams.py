@@ -79,3 +79,10 @@ def streaming_daily_reactions(spark: SparkSession, folder: str) -> DataFrame:
     paths = _paths(spark, "daily-reactions", folder)
     jobs.streaming_daily_reactions(_arriving(spark, folder, REACTIONS), paths)
     return jobs.current_daily_reactions(spark, paths.output)
+
+
+def streaming_attention_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of likes and follows on a question without a quiet day."""
+    paths = _paths(spark, "attention-waves", folder)
+    jobs.streaming_attention_waves(spark, _arriving(spark, folder, REACTIONS), paths)
+    return jobs.current_attention_waves(spark, paths.output)

@@ -40,3 +40,20 @@ FROM (SELECT DISTINCT * FROM reactions) r
 WHERE kind IN ('like', 'follow') AND user_id IS NOT NULL AND question_id IS NOT NULL
 GROUP BY ALL
 """
+
+STREAMING_ATTENTION_WAVES = """
+WITH counted AS (
+  SELECT DISTINCT event_id, question_id, user_id, occurred_at FROM reactions
+  WHERE kind IN ('like', 'follow') AND user_id IS NOT NULL AND question_id IS NOT NULL
+),
+gaps AS (
+  SELECT *, occurred_at - LAG(occurred_at) OVER w > INTERVAL 24 HOURS AS quiet
+  FROM counted WINDOW w AS (PARTITION BY question_id ORDER BY occurred_at, event_id)
+),
+waves AS (
+  SELECT *, COUNT(*) FILTER (quiet) OVER (PARTITION BY question_id ORDER BY occurred_at, event_id) AS wave FROM gaps
+)
+SELECT question_id, CAST(MIN(occurred_at) AS TIMESTAMP) AS started_at, CAST(MAX(occurred_at) AS TIMESTAMP) AS ended_at,
+       COUNT(*) AS num_reactions, COUNT(DISTINCT user_id) AS num_users
+FROM waves GROUP BY question_id, wave
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import metrics, titles, writes
+from agora.operators import cascades, metrics, titles, writes
 from agora.schema import (
     BATCH_SCHEMAS,
     FOLLOWS,
@@ -150,3 +150,9 @@ def dedupe_likes(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_follows(spark: SparkSession, folder: str) -> DataFrame:
     return _dedupe(spark, folder, FOLLOWS)
+
+
+def enforce_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that had to go for all references to hold."""
+    written = cascades.enforce_foreign_keys_job(read_forum(spark, folder), scratch_path(spark, "enforced"), inputs=[folder])
+    return spark.read.parquet(written["removed"])

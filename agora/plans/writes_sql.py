@@ -198,3 +198,25 @@ UNION ALL SELECT table_name, id, NULL, NULL, NULL, CASE WHEN table_name = 'repli
      AND p.body = e.parent_body AND p.statement_id < e.statement_id)
 FROM e
 """
+
+ENFORCE_FOREIGN_KEYS = """
+WITH RECURSIVE references_of AS (
+  SELECT 'questions' AS table_name, id, author_id AS user_id, CAST(NULL AS BIGINT) AS question_id, CAST(NULL AS BIGINT) AS parent_reply_id FROM questions
+  UNION ALL SELECT 'question_follows', id, user_id, question_id, NULL FROM question_follows
+  UNION ALL SELECT 'question_likes', id, user_id, question_id, NULL FROM question_likes
+  UNION ALL SELECT 'replies', id, user_id, question_id, parent_reply_id FROM replies
+),
+direct AS (
+  SELECT table_name, id FROM references_of r
+  WHERE (user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = r.user_id))
+     OR (question_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM questions q WHERE q.id = r.question_id))
+     OR (parent_reply_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM replies p WHERE p.id = r.parent_reply_id))
+),
+removed AS (
+  SELECT table_name, id FROM direct
+  UNION
+  SELECT r.table_name, r.id FROM references_of r JOIN removed g
+  ON (g.table_name = 'questions' AND r.question_id = g.id) OR (g.table_name = 'replies' AND r.parent_reply_id = g.id)
+)
+SELECT table_name, id, (table_name, id) IN (SELECT (table_name, id) FROM direct) AS direct FROM removed
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -391,3 +391,62 @@ def publish_questions(spark: SparkSession, questions: DataFrame, output: str) ->
     appended = questions.select(columns).union(accepted.withColumnRenamed("question_id", "id").select(columns))
     appended.write.mode("overwrite").parquet(written)
     return written
+
+
+# Waves of attention -----------------------------------------------------------
+
+
+def attention_waves(days: DataFrame) -> DataFrame:
+    """``(question_id, started_at, ended_at, num_reactions, num_users)``: reactions at most 24 hours apart.
+
+    ``days`` holds what each user did on a question on a UTC day: ``(question_id, day,
+    user_id, first_at, last_at, n)``, in one row or several. Reactions of one day always
+    belong together, so only days are put in order, however many reactions they hold.
+    """
+    in_order = Window.partitionBy("question_id").orderBy("day")
+    spans = days.groupBy("question_id", "day").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n").alias("n")
+    )
+    quiet = F.col("first_at") > F.lag("last_at").over(in_order) + F.expr("INTERVAL 24 HOURS")
+    spans = spans.withColumn("begins", F.coalesce(quiet, F.lit(True)).cast("int"))
+    spans = spans.withColumn("wave", F.sum("begins").over(in_order)).checkpoint()
+    waves = spans.groupBy("question_id", "wave").agg(
+        F.min("first_at").alias("started_at"), F.max("last_at").alias("ended_at"), F.sum("n").alias("num_reactions")
+    )
+    seen = days.select("question_id", "day", "user_id").join(spans.select("question_id", "day", "wave"), ["question_id", "day"])
+    users = seen.select("question_id", "wave", "user_id").distinct().groupBy("question_id", "wave").agg(F.count(F.lit(1)).alias("num_users"))
+    return waves.join(users, ["question_id", "wave"]).drop("wave")
+
+
+def streaming_attention_waves(
+    spark: SparkSession, reactions: DataFrame, paths: StreamPaths, until_done: bool = True
+) -> StreamingQuery:
+    """Keep each question's waves of likes and follows up to date while reactions arrive.
+
+    A late reaction may lengthen a wave or join two, so a batch stores its reactions by
+    question, day and user, and publishes all waves of the questions that it touched,
+    drawn from what is stored for them. The state store remembers every event id.
+    """
+    counted = reactions.filter(F.col("kind").isin("like", "follow") & complete_reaction()).dropDuplicates(["event_id"])
+    days = f"{paths.output}/days"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy("question_id", utc_day("occurred_at").alias("day"), "user_id").agg(
+            F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at"), F.count(F.lit(1)).alias("n")
+        )
+        arrived.write.mode("overwrite").parquet(_batch_folder(days, batch_id))
+        touched = spark.read.parquet(_batch_folder(days, batch_id)).select("question_id").distinct()
+        stored = spark.read.parquet(days).filter(F.col("batch_id") <= batch_id)
+        waves = attention_waves(stored.join(touched, "question_id", "left_semi"))
+        waves.write.mode("overwrite").parquet(_batch_folder(f"{paths.output}/waves", batch_id))
+
+    builder = counted.writeStream.outputMode("append").foreachBatch(publish)
+    return _run(builder, paths, until_done, f"attention-waves-{abs(hash(paths.output))}")
+
+
+def current_attention_waves(spark: SparkSession, output: str) -> DataFrame:
+    """Each question's waves as the last batch that touched it published them."""
+    schema = "question_id bigint, started_at timestamp, ended_at timestamp, num_reactions bigint, num_users bigint"
+    waves = _published(spark, f"{output}/waves", schema)
+    latest = waves.groupBy("question_id").agg(F.max("batch_id").alias("batch_id"))
+    return waves.join(latest, ["question_id", "batch_id"]).drop("batch_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import metrics, writes
 from agora.plans import streams
-from agora.schema import FOLLOWS, LIKES, QUESTION_SUBMISSIONS, QUESTIONS, USER_SAVES
+from agora.schema import FOLLOWS, LIKES, QUESTION_SUBMISSIONS, QUESTIONS, REACTIONS, USER_SAVES
 from agora.sources.tables import read_batch, read_forum, read_table, table_path
 from agora.streaming import jobs
 from tests.helpers import rows_of
@@ -146,3 +146,15 @@ def test_a_ready_made_stream_goes_on_where_it_was(spark, data_root, tmp_path):
         assert rows_of(runs[0], runs[0].columns) == rows_of(runs[1], runs[0].columns)
     finally:
         spark.conf.unset(streams.STREAMS_DIR)
+
+
+def test_waves_do_not_depend_on_arrival(spark, data_root, tmp_path):
+    """Reactions that come in the order of their users, with stops between, give the waves of one run."""
+    folder = str(data_root / "sf0.001")
+    files, arrivals = _staged(tmp_path, folder, REACTIONS, 3, sort_by="user_id")
+    paths = _paths(tmp_path)
+    for upto in (1, 2, 2, 3):
+        _arrive(files, arrivals, upto)
+        jobs.streaming_attention_waves(spark, jobs.read_stream(spark, str(arrivals), REACTIONS, files_per_batch=1), paths)
+    found = jobs.current_attention_waves(spark, paths.output)
+    assert rows_of(found, found.columns) == rows_of(streams.streaming_attention_waves(spark, folder), found.columns)
