@@ -193,10 +193,12 @@ def fit(lines: Lines, good: np.ndarray, steps: int = 300, rate: float = 0.1, pen
 PARTS = 10_000
 
 
-def _sampled_parts(texts: DataFrame, sample: int, lines: int) -> list[int]:
-    """Parts with up to ``sample`` texts and ``lines`` lines in all; a part that no longer fits is passed over."""
+def _sampled_parts(texts: DataFrame, known: DataFrame, sample: int, lines: int) -> list[int]:
+    """Parts with up to ``sample`` labelled texts and ``lines`` lines in all; a part that no longer fits is passed over."""
     n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
-    sizes = texts.groupBy("part").agg(F.count(F.lit(1)).alias("texts"), F.sum(n_lines).alias("lines"))
+    # Counted before the join, which then moves no texts.
+    sizes = texts.select("doc_id", "part", n_lines.alias("lines")).join(known, "doc_id")
+    sizes = sizes.groupBy("part").agg(F.count(F.lit(1)).alias("texts"), F.sum("lines").alias("lines"))
     chosen = []
     for row in sorted(sizes.collect()):
         if row.texts <= sample and row.lines <= lines:
@@ -213,9 +215,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 6000, lines: int = 3
     the driver. Rows with a null id, label or text are left out. None if no text is left.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna()
-    known = known.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
-    texts = docs.select("doc_id", "text").dropna().join(known, "doc_id")
-    chosen = texts.filter(F.col("part").isin(_sampled_parts(texts, sample, lines)))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part")
+    texts = docs.select("doc_id", "text", part).dropna()
+    chosen = texts.filter(F.col("part").isin(_sampled_parts(texts, known, sample, lines))).join(known, "doc_id")
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
