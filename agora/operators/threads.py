@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.components import connected_components
-from agora.functions.ordering import number_rows
+from agora.functions.ordering import running_totals
 from agora.operators.metrics import edge_counts
 
 
@@ -53,7 +53,7 @@ def reply_depths(replies: DataFrame) -> DataFrame:
     reply whose parent is null or missing: that reply is the root. Replies on
     or below a loop never stop and get null depth and root.
     """
-    state, _ = _resolve_roots(replies)
+    state, _ = _resolve_roots(reply_links(replies))
     return state.select(
         F.col("id").alias("reply_id"),
         F.col("depth").cast("int").alias("depth"),
@@ -62,16 +62,22 @@ def reply_depths(replies: DataFrame) -> DataFrame:
     )
 
 
-def _resolve_roots(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    links = reply_links(replies)
+def _resolve_roots(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(id, ptr, root, missing, depth, position)`` of all links, and the ids on or below loops.
+
+    ``depth`` counts the steps up to the root and ``position`` adds up their ``step``,
+    if the links have one. Both are null for replies whose walk never ends.
+    """
+    step = F.col("step") if "step" in links.columns else F.lit(None)
+    up = F.col("parent_exists")
     first = _settle(
         links.select(
             "id",
-            F.when(F.col("parent_exists"), F.col("parent")).alias("ptr"),
-            F.when(F.col("parent_exists"), F.lit(1)).cast("bigint").alias("dist"),
-            F.when(~F.col("parent_exists"), F.col("id")).alias("root"),
-            F.when(~F.col("parent_exists"), F.lit(0)).cast("bigint").alias("depth"),
-            F.when(~F.col("parent_exists"), F.col("parent").isNotNull()).alias("missing"),
+            F.when(up, F.col("parent")).alias("ptr"),
+            F.when(~up, F.col("id")).alias("root"),
+            F.when(~up, F.col("parent").isNotNull()).alias("missing"),
+            up.cast("bigint").alias("depth"),
+            F.when(up, step).otherwise(F.lit(0)).cast("bigint").alias("position"),
         )
     )
     # Finished replies are kept in checkpointed pieces and never rewritten;
@@ -80,23 +86,15 @@ def _resolve_roots(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     active = first.filter(F.col("root").isNull())
     while not active.isEmpty():
         state = reduce(lambda a, b: a.unionByName(b), finished_pieces + [active])
-        target = state.select(
-            F.col("id").alias("ptr"),
-            F.col("ptr").alias("t_ptr"),
-            F.col("dist").alias("t_dist"),
-            F.col("root").alias("t_root"),
-            F.col("depth").alias("t_depth"),
-            F.col("missing").alias("t_missing"),
-        )
-        finished = F.col("t_root").isNotNull()
+        target = state.select(F.col("id").alias("ptr"), *[F.col(c).alias(f"t_{c}") for c in state.columns[1:]])
         moved = _settle(
             active.join(target, "ptr", "inner").select(
                 "id",
-                F.when(finished, F.lit(None)).otherwise(F.col("t_ptr")).alias("ptr"),
-                F.when(finished, F.lit(None)).otherwise(F.col("dist") + F.col("t_dist")).alias("dist"),
-                F.when(finished, F.col("t_root")).alias("root"),
-                F.when(finished, F.col("dist") + F.col("t_depth")).alias("depth"),
-                F.when(finished, F.col("t_missing")).alias("missing"),
+                F.col("t_ptr").alias("ptr"),
+                F.col("t_root").alias("root"),
+                F.col("t_missing").alias("missing"),
+                (F.col("depth") + F.col("t_depth")).alias("depth"),
+                (F.col("position") + F.col("t_position")).alias("position"),
             )
         )
         newly = moved.filter(F.col("root").isNotNull())
@@ -106,7 +104,8 @@ def _resolve_roots(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
         if newly.isEmpty():
             break
         finished_pieces.append(newly)
-    state = reduce(lambda a, b: a.unionByName(b), finished_pieces + [active])
+    endless = active.withColumns({c: F.lit(None).cast("bigint") for c in ("depth", "position")})
+    state = reduce(lambda a, b: a.unionByName(b), finished_pieces + [endless])
     return state, active.select("id")
 
 
@@ -119,7 +118,7 @@ def reply_cycles(replies: DataFrame) -> DataFrame:
     the lowest of their loop; so the longest loop sets the number of rounds.
     Replies that merely lead into a loop are not listed.
     """
-    _, looping = _resolve_roots(replies)
+    _, looping = _resolve_roots(reply_links(replies))
     links = reply_links(replies).join(looping, "id", "left_semi")
     state = _settle(links.select("id", F.col("parent").alias("ptr"), F.col("parent").alias("low")))
     lower, landed, before = True, state.agg(F.count_distinct("ptr")).first()[0], 0
@@ -198,78 +197,6 @@ def reply_ancestor_pairs(replies: DataFrame) -> DataFrame:
     return pairs.select("reply_id", "ancestor_id", F.col("hops").cast("int").alias("hops"))
 
 
-def _thread_steps(depths: DataFrame, replies: DataFrame) -> DataFrame:
-    """``(node, leave, w)``: for entering and for leaving each non-root reply, how many are still to be entered.
-
-    The depth-first reading of a thread is laid out as a linked list of steps, one
-    entering and one leaving each non-root reply, and every step learns how
-    many replies are still to be entered from it to the end of the list by
-    pointer doubling (list ranking). That takes about log2 of the thread's
-    size in rounds whatever its depth, and siblings are linked through one
-    distributed sort, so a reply with a huge number of children is never
-    handled by a single task.
-    """
-    parents = reply_links(replies).select(F.col("id").alias("reply_id"), "parent")
-    children = depths.filter(F.col("depth") > 0).join(parents, "reply_id", "inner").select(
-        F.col("reply_id").alias("id"), "parent", "depth"
-    )
-    numbered = number_rows(children, ["parent", "id"], "__seq")
-    following = numbered.select(
-        F.col("parent"), F.col("__seq").alias("__prev_seq"), F.col("id").alias("next_sibling")
-    )
-    siblings = numbered.withColumn("__prev_seq", F.col("__seq")).withColumn(
-        "__seq_after", F.col("__seq") + 1
-    ).join(
-        following.withColumnRenamed("__prev_seq", "__seq_after"), ["parent", "__seq_after"], "left"
-    )
-    firsts = children.groupBy(F.col("parent").alias("id")).agg(F.min("id").alias("first_child"))
-    linked = siblings.join(firsts, "id", "left")
-    # Entering a reply leads into its first child, or straight to leaving it.
-    enter = linked.select(
-        F.col("id").alias("node"),
-        F.lit(False).alias("leave"),
-        F.coalesce("first_child", "id").alias("ptr_node"),
-        F.col("first_child").isNull().alias("ptr_leave"),
-        F.lit(1).cast("bigint").alias("w"),
-    )
-    # Leaving a reply leads into its next sibling, else to leaving its parent;
-    # leaving a child of the root ends the list.
-    has_next = F.col("next_sibling").isNotNull()
-    leave = linked.select(
-        F.col("id").alias("node"),
-        F.lit(True).alias("leave"),
-        F.when(has_next, F.col("next_sibling"))
-        .when(F.col("depth") > 1, F.col("parent"))
-        .alias("ptr_node"),
-        F.when(has_next, F.lit(False)).when(F.col("depth") > 1, F.lit(True)).alias("ptr_leave"),
-        F.lit(0).cast("bigint").alias("w"),
-    )
-    first = _settle(enter.unionByName(leave))
-    finished_pieces = [first.filter(F.col("ptr_node").isNull())]
-    active = first.filter(F.col("ptr_node").isNotNull())
-    while not active.isEmpty():
-        steps = reduce(lambda a, b: a.unionByName(b), finished_pieces + [active])
-        target = steps.select(
-            F.col("node").alias("ptr_node"),
-            F.col("leave").alias("ptr_leave"),
-            F.col("ptr_node").alias("t_node"),
-            F.col("ptr_leave").alias("t_leave"),
-            F.col("w").alias("t_w"),
-        )
-        moved = _settle(
-            active.join(target, ["ptr_node", "ptr_leave"], "inner").select(
-                "node",
-                "leave",
-                F.col("t_node").alias("ptr_node"),
-                F.col("t_leave").alias("ptr_leave"),
-                (F.col("w") + F.col("t_w")).alias("w"),
-            )
-        )
-        finished_pieces.append(moved.filter(F.col("ptr_node").isNull()))
-        active = moved.filter(F.col("ptr_node").isNotNull())
-    return reduce(lambda a, b: a.unionByName(b), finished_pieces)
-
-
 def _counts_below(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(id, descendants)`` of replies in threads that have answers, and the ids on or below loops.
 
@@ -330,23 +257,22 @@ def reply_thread_order(replies: DataFrame) -> DataFrame:
     reply is followed by its whole sub-thread before its next sibling, and
     siblings come in ascending id order. Replies on or below a loop belong to
     no thread and are not listed.
+
+    A reply comes after its parent, its elder siblings and all below these. What it
+    has to pass so from its parent is known from the sizes of sub-threads, and a walk
+    to the root adds it up. So the deepest thread sets the number of rounds, not the
+    largest, and siblings are added up in one distributed sort.
     """
-    depths = reply_depths(replies).filter(F.col("depth").isNotNull())
-    steps = _thread_steps(depths, replies)
-    to_enter = steps.filter(~F.col("leave")).select(F.col("node").alias("reply_id"), F.col("w").alias("__left"))
-    sizes = depths.groupBy("root_id").agg(F.count(F.lit(1)).alias("__size")).checkpoint()
-    return (
-        depths.join(sizes, "root_id", "inner")
-        .join(to_enter, "reply_id", "left")
-        .select(
-            "reply_id",
-            "root_id",
-            "depth",
-            F.when(F.col("depth") == 0, F.lit(0))
-            .otherwise(F.col("__size") - F.col("__left"))
-            .cast("bigint")
-            .alias("position"),
-        )
+    links = _settle(reply_links(replies))
+    below, _ = _counts_below(replies)
+    size = (1 + F.coalesce("descendants", F.lit(0))).alias("size")
+    children = links.filter("parent_exists").join(below, "id", "left").select("parent", "id", size)
+    children = running_totals(children, ["parent", "id"], "size", "passed")
+    eldest = _settle(children.groupBy("parent").agg(F.min("passed").alias("start")))
+    steps = children.join(eldest, "parent").select("id", (1 + F.col("passed") - F.col("start")).alias("step"))
+    state, _ = _resolve_roots(links.join(steps, "id", "left"))
+    return state.filter(F.col("root").isNotNull()).select(
+        F.col("id").alias("reply_id"), F.col("root").alias("root_id"), F.col("depth").cast("int").alias("depth"), "position"
     )
 
 
