@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.sizes import broadcast_if_few, deal_by
 from agora.schema import FOREIGN_KEYS, FORUM_TABLES, REQUIRED_COLUMNS, Forum
 
 
@@ -20,9 +21,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def primary_key_violations(df: DataFrame, table_name: str) -> DataFrame:
-    """``(table_name, column_name, id, rows)`` for each repeated id, plus one row for null ids."""
-    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
-    bad = per_id.filter(F.col("id").isNull() | (F.col("rows") >= 2))
+    """``(table_name, column_name, id, rows)`` for each repeated id, plus one row for null ids.
+
+    Nearly all ids differ, so each is kept in memory until all are read. They are dealt to as
+    many tasks as it takes for each to hold few.
+    """
+    ids, rows = df.select("id"), F.count(F.lit(1)).alias("rows")
+    per_id = deal_by(ids.filter("id IS NOT NULL"), "id").groupBy("id").agg(rows).filter("rows >= 2")
+    bad = per_id.union(ids.filter("id IS NULL").groupBy("id").agg(rows))
     return bad.select(
         F.lit(table_name).alias("table_name"),
         F.lit("id").alias("column_name"),
@@ -67,7 +73,7 @@ def foreign_key_violations(child: DataFrame, child_table: str, column: str, pare
     refs = child.select("id", F.col(column).alias("missing_value")).filter("missing_value IS NOT NULL")
     values = refs.select("missing_value").distinct()
     missing = values.join(parent.select(F.col("id").alias("missing_value")), "missing_value", "left_anti")
-    orphans = refs.join(missing.checkpoint(), "missing_value", "left_semi")
+    orphans = refs.join(broadcast_if_few(missing.checkpoint()), "missing_value", "left_semi")
     return orphans.select(
         F.lit(child_table).alias("table_name"),
         F.lit(column).alias("column_name"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from agora.operators import threads
+from agora.operators import checks, threads
 
 
 def test_reading_order_takes_as_many_rounds_for_large_threads_as_for_small(spark, monkeypatch):
@@ -19,3 +19,10 @@ def test_reading_order_takes_as_many_rounds_for_large_threads_as_for_small(spark
         return len(rounds)
 
     assert stored(300) == stored(8)
+
+
+def test_ids_are_dealt_to_tasks_before_they_are_counted(spark):
+    ids = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "id bigint")
+    found = checks.primary_key_violations(ids, "users")
+    assert {(r.id, r.rows) for r in found.collect()} == {(1, 2), (None, 2)}
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
