@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.functions.sizes import broadcast_if_few
 from agora.session import scratch_path
 
+#: By how much the weight that is too small to hand on shrinks in a round.
+CRUMBS = 0.9
+
 
 def answer_links(users: DataFrame, questions: DataFrame, replies: DataFrame) -> DataFrame:
     """``(asker, answerer, replies)``: how often one existing user answered another.
@@ -38,25 +42,32 @@ def rank_answerers(
     weight that passed through a user. Weight that reaches someone nobody answered is
     spread over all users, which changes no share, so it needn't be followed.
 
-    Once no user is handed more than ``error`` in a round, all later rounds together
-    add less than that fraction to any user, and the rounds end. Each is written to
-    the checkpoint folder and shuffles only the users that weight still reaches.
+    Once no user is handed more than half of ``error`` in a round, all later rounds together
+    add less than that fraction to any user, and the rounds end. The other half is for crumbs:
+    weight is not handed on if it is so small that all of a user's, over all rounds, is below
+    it. So after a few rounds only users who answer each other in circles hand on any, and
+    these are few enough to be sent to the links, which then stay where they are.
     """
     spark = users.sparkSession
     links = answer_links(users, questions, replies).checkpoint()
     given = links.groupBy("asker").agg(F.sum("replies").alias("__all")).checkpoint()
     links = links.join(given, "asker").select("asker", "answerer", (damping * F.col("replies") / F.col("__all")).alias("share"))
+    onward = given.select(F.col("asker").alias("answerer"), F.lit(True).alias("onward"))
+    links = links.join(onward, "answerer", "left").select("asker", "answerer", "share", F.coalesce("onward", F.lit(False)).alias("onward"))
     links = links.checkpoint()
 
     rounds = scratch_path(spark, "answerers")
-    schema = "user_id bigint, weight double"
-    weights = users.select(F.col("id").alias("user_id"), F.lit(1.0).alias("weight"))
+    schema = "user_id bigint, weight double, onward boolean"
+    handing = given.select("asker", F.lit(1.0).alias("weight"))
     number, most = 0, 1.0
-    while most > error:
-        handed = links.join(weights.withColumnRenamed("user_id", "asker"), "asker").groupBy(F.col("answerer").alias("user_id"))
+    while most > error / 2:
+        handed = links.join(broadcast_if_few(handing), "asker").groupBy(F.col("answerer").alias("user_id"))
         written = f"{rounds}/round={number}"
-        handed.agg(F.sum(F.col("share") * F.col("weight")).alias("weight")).write.parquet(written)
+        handed.agg(F.sum(F.col("share") * F.col("weight")).alias("weight"), F.first("onward").alias("onward")).write.parquet(written)
         weights = spark.read.schema(schema).parquet(written)
+        # These bounds add up to half of the error over all rounds.
+        crumb = error / 2 * (1 - CRUMBS) * CRUMBS**number
+        handing = weights.filter(F.col("onward") & (F.col("weight") > crumb)).select(F.col("user_id").alias("asker"), "weight")
         number, most = number + 1, weights.agg(F.max("weight")).first()[0] or 0.0
 
     passed = spark.read.schema(schema).parquet(rounds).groupBy("user_id").agg(F.sum("weight").alias("weight"))

@@ -1,8 +1,9 @@
 """What large forums ask for: work that grows with the tables, not with their largest group."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from agora.operators import checks, threads
+from agora.operators import answerers, checks, threads
 
 
 def test_reading_order_takes_as_many_rounds_for_large_threads_as_for_small(spark, monkeypatch):
@@ -26,3 +27,16 @@ def test_ids_are_dealt_to_tasks_before_they_are_counted(spark):
     found = checks.primary_key_violations(ids, "users")
     assert {(r.id, r.rows) for r in found.collect()} == {(1, 2), (None, 2)}
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_users_who_were_answered_hand_weight_on(spark, monkeypatch):
+    handing = []
+    monkeypatch.setattr(answerers, "broadcast_if_few", lambda rows: handing.append(rows.count()) or rows, raising=False)
+    users = spark.range(1, 34).select("id")
+    questions = spark.createDataFrame([(1, 1), (2, 2)], "id bigint, author_id bigint")
+    # 1 and 2 answer each other; all others answer 1 and are answered by nobody.
+    rows = [(i, 1 if i != 1 else 2, None, i) for i in range(1, 34)]
+    replies = spark.createDataFrame(rows, "id bigint, question_id bigint, parent_reply_id bigint, user_id bigint")
+    scores = {r.user_id: r.score for r in answerers.rank_answerers(users, questions, replies).collect()}
+    assert sum(scores.values()) == pytest.approx(1)
+    assert handing and set(handing) <= {0, 1, 2}
