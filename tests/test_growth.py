@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from agora.operators import answerers, checks, threads
+from agora.operators import answerers, checks, threads, titles
 
 
 def test_reading_order_takes_as_many_rounds_for_large_threads_as_for_small(spark, monkeypatch):
@@ -40,3 +40,12 @@ def test_only_users_who_were_answered_hand_weight_on(spark, monkeypatch):
     scores = {r.user_id: r.score for r in answerers.rank_answerers(users, questions, replies).collect()}
     assert sum(scores.values()) == pytest.approx(1)
     assert handing and set(handing) <= {0, 1, 2}
+
+
+def test_titles_that_are_all_alike_are_not_compared_pair_by_pair(spark):
+    words = F.array_sort(F.array(F.lit("can"), F.lit("someone"), F.lit("explain"), F.concat(F.lit("w"), F.col("id"))))
+    known = spark.range(500).select(F.col("id").alias("question_id"), words.alias("words"))
+    asked = spark.range(600, 700).select(F.col("id").alias("search"), words.alias("words"))
+    pairs = titles.similar_short_sets(asked, known, n=5, least=0.6).collect()
+    assert len(pairs) == 100 * 5
+    assert {(r.question_id, r.similarity) for r in pairs} == {(i, 0.6) for i in range(5)}
