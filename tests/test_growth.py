@@ -1,9 +1,12 @@
 """What large forums ask for: work that grows with the tables, not with their largest group."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
-from agora.operators import answerers, checks, threads, titles
+from agora.operators import answerers, checks, search, threads, titles
+from agora.schema import BATCH_SCHEMAS, QUESTION_SUBMISSIONS
 
 
 def test_reading_order_takes_as_many_rounds_for_large_threads_as_for_small(spark, monkeypatch):
@@ -49,3 +52,19 @@ def test_titles_that_are_all_alike_are_not_compared_pair_by_pair(spark):
     pairs = titles.similar_short_sets(asked, known, n=5, least=0.6).collect()
     assert len(pairs) == 100 * 5
     assert {(r.question_id, r.similarity) for r in pairs} == {(i, 0.6) for i in range(5)}
+
+
+def test_searches_store_their_best_questions_not_all_that_have_a_word(spark, monkeypatch):
+    stored, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: stored.append((kept := checkpoint(df, *a, **k)).count()) or kept)
+    # Each of ten words is in 100 of 2,000 questions, next to the word before or after it.
+    words = [f"w{i}" for i in range(10)]
+    texts = [f"{words[i % 10]} {words[(i + 1) % 10]}" if i < 500 else "other" for i in range(2000)]
+    questions = spark.createDataFrame([(i, text, None, 1) for i, text in enumerate(texts)], "id bigint, title string, body string, author_id bigint")
+    replies = spark.createDataFrame([], "id bigint, question_id bigint, body string")
+    asked = [(i, None, f"{a} {b}", None, None) for i, (a, b) in enumerate(combinations(words, 2))]
+    submissions = spark.createDataFrame(asked, BATCH_SCHEMAS[QUESTION_SUBMISSIONS])
+    found = search.search_questions(questions, replies, submissions, n=3).collect()
+    assert [r.question_id for r in sorted(found) if r.submission_id == 0] == [0, 10, 20]
+    assert len(found) == 3 * len(asked) and max(stored) <= len(found)
