@@ -7,13 +7,13 @@ import inspect
 import pytest
 
 from agora.plans import graphs, reports, streams, writes
-from agora.schema import BATCH_SCHEMAS, SCHEMAS
+from agora.schema import BATCH_SCHEMAS, INSERT_ROWS, SCHEMAS, SCRIPT_SCHEMA
 
 
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-forum")
-    for name, schema in {**SCHEMAS, **BATCH_SCHEMAS}.items():
+    for name, schema in {**SCHEMAS, **BATCH_SCHEMAS, INSERT_ROWS: SCRIPT_SCHEMA}.items():
         spark.createDataFrame([], schema).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
